@@ -39,7 +39,7 @@ def parse_local_time(c: ColumnOrName) -> Column:
 
 def parse_loose_date(c: ColumnOrName) -> Column:
     """Parse ``yyyy-M-d`` with or without zero padding to a date; NULL when unreadable."""
-    return F.try_to_date(_col(c), F.lit("yyyy-M-d"))
+    return F.try_to_date(_col(c), "yyyy-M-d")
 
 
 def _trimmed_items(c: Column) -> Column:

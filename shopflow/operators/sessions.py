@@ -226,3 +226,41 @@ def stratified_sample(sessions: DataFrame, quotas: DataFrame, seed: int = 0,
         .where(F.col("pick") <= F.col("quota"))
     return chosen.select(*SESSION_KEY, "day", "hour", "start_time", "visit_length",
                          "step_length")
+
+
+# Keys of a packed session record, in the order consumers read them.
+RECORD_KEYS = ["sessionid", "searchKeywords", "clickCategoryIds", "visitLength", "stepLength",
+               "startTime"]
+
+
+def pack_records(sessions: DataFrame) -> DataFrame:
+    """``sessionid=S|searchKeywords=K|clickCategoryIds=C|visitLength=V|stepLength=N|startTime=T``."""
+    values = [F.col("session_id"), F.array_join("search_keywords", ","),
+              F.array_join(F.transform("click_category_ids", lambda x: x.cast("string")), ","),
+              F.col("visit_length").cast("string"), F.col("step_length").cast("string"),
+              F.date_format("start_time", "yyyy-MM-dd HH:mm:ss")]
+    fields = [F.concat(F.lit(k + "="), F.coalesce(v, F.lit(""))) for k, v in zip(RECORD_KEYS, values)]
+    return sessions.select(*SESSION_KEY, F.concat_ws("|", *fields).alias("record"))
+
+
+def record_field(record: Column | str, key: str) -> Column:
+    """Value of the first ``key=`` field of a packed record; NULL if absent or empty."""
+    rec = F.col(record) if isinstance(record, str) else record
+    fields = F.split(rec, r"\|")
+    hits = F.filter(fields, lambda f: F.substring_index(f, "=", 1) == key)
+    first = F.get(hits, 0)
+    value = F.regexp_extract(first, r"(?s)^[^=]*=(.*)$", 1)
+    return F.nullif(value, F.lit(""))
+
+
+def unpack_records(records: DataFrame, column: str = "record") -> DataFrame:
+    """Typed columns from packed records; keywords and categories split on ','."""
+    get = lambda k: record_field(column, k)
+    cats = F.transform(F.split(get("clickCategoryIds"), ","), lambda x: x.cast("bigint"))
+    return records.select(
+        get("sessionid").alias("session_id"),
+        F.split(get("searchKeywords"), ",").alias("search_keywords"),
+        cats.alias("click_category_ids"),
+        get("visitLength").cast("bigint").alias("visit_length"),
+        get("stepLength").cast("bigint").alias("step_length"),
+        F.to_timestamp_ntz(get("startTime"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("start_time"))

@@ -8,10 +8,11 @@ from __future__ import annotations
 import hashlib
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.operators import actions as act
+from shopflow.operators import sequence as seq
 from shopflow.operators import sessions as ses
 from shopflow.sources.tables import read_table
 
@@ -154,11 +155,61 @@ def longest_sessions(spark: SparkSession, tables_dir: str, n: int = 20) -> DataF
     order = [F.desc("visit_length"), F.desc("step_length"), F.asc("session_id"),
              F.asc("user_id")]
     top = sessions.orderBy(*order).limit(int(n))
-    from pyspark.sql import Window
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"),
                       "session_id", "user_id", "start_time", "visit_length", "step_length")
 
 
+def session_page_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pages of each session in time order (then action id), repeats kept.
+
+    The list is built by a partial aggregate of (time, id, page) structs that is sorted
+    once per session, so a long session is collected piecewise on the map side rather
+    than moved as rows to one window task.
+    """
+    raw = read_table(spark, tables_dir, "user_visit_action")
+    actions = act.readable_actions(raw, ["session_id", "user_id", "page_id"])
+    paths = actions.groupBy(*ses.SESSION_KEY).agg(
+        F.array_sort(F.collect_list(F.struct("action_time", "action_id", "page_id")))
+        .alias("steps"))
+    pages = F.transform("steps", lambda x: x["page_id"])
+    return paths.select(*ses.SESSION_KEY, pages.alias("pages")) \
+        .select(*ses.SESSION_KEY, "pages", F.size("pages").cast("bigint").alias("page_count"),
+                F.get("pages", 0).alias("first_page"),
+                F.get("pages", F.size("pages") - 1).alias("last_page"))
+
+
+def session_action_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds from each action to the previous action of its session."""
+    raw = read_table(spark, tables_dir, "user_visit_action")
+    actions = act.readable_actions(raw, ["session_id", "user_id"])
+    linked = seq.with_previous(actions, ses.SESSION_KEY, ["action_time", "action_id"],
+                               ["action_time"], seq.minute_chunk("action_time"))
+    return linked.select("action_id", "session_id", "user_id", "action_time",
+                         F.timestamp_diff("SECOND", "prev_action_time", "action_time")
+                         .alias("gap_seconds"))
+
+
+def pack_session_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each session summary as one ``key=value|...`` text record."""
+    return ses.pack_records(sessions_of(spark, tables_dir))
+
+
+def unpack_session_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Packed session records read back into typed columns."""
+    return ses.unpack_records(ses.pack_records(sessions_of(spark, tables_dir)))
+
+
+def approx_visit_length_quantiles(spark: SparkSession, tables_dir: str,
+                                  accuracy: int = 10_000) -> DataFrame:
+    """Per start day: exact session count and approximate p50, p90, p99 of duration."""
+    sessions = sessions_of(spark, tables_dir)
+    q = F.percentile_approx("visit_length", [0.5, 0.9, 0.99], accuracy)
+    agg = sessions.groupBy(F.to_date("start_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("session_count"), q.alias("q"))
+    return agg.select("day", "session_count", *[F.col("q")[i].alias(name) for i, name in
+                                                enumerate(["p50", "p90", "p99"])])
+
+
 # Reference SQL (DuckDB dialect) over the raw tables registered as views under their
 # names. Tests compare the jobs above with them.
 
