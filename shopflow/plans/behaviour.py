@@ -205,3 +205,123 @@ def area_category_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grid.join(counts, ["area", "category_id"], "left").select(
         "area", "category_id", F.coalesce("click_count", F.lit(0)).cast("bigint")
         .alias("click_count"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their
+# names. Tests compare the jobs above with them.
+
+from shopflow.plans.actions import READABLE_ACTIONS_SQL  # noqa: E402
+from shopflow.plans.sessions import SESSION_FILTER_SQL  # noqa: E402
+
+
+def _ids_sql(col: str) -> str:
+    trimmed = (f"list_filter(list_transform(string_split({col}, ','), "
+               r"lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')), lambda x: x <> '')")
+    return (f"list_distinct(list_filter(list_transform({trimmed}, "
+            f"lambda x: TRY_CAST(x AS BIGINT)), lambda x: x IS NOT NULL))")
+
+
+def _events_sql(item: str, source: str) -> str:
+    return f"""
+  SELECT session_id, user_id, click_{item}_id AS id, 'click' AS kind FROM {source}
+  WHERE click_{item}_id <> -1
+  UNION ALL SELECT session_id, user_id, unnest({_ids_sql(f"order_{item}_ids")}) AS id, 'order'
+  FROM {source} WHERE order_{item}_ids IS NOT NULL
+  UNION ALL SELECT session_id, user_id, unnest({_ids_sql(f"pay_{item}_ids")}) AS id, 'pay'
+  FROM {source} WHERE pay_{item}_ids IS NOT NULL"""
+
+
+def _kept_counts_sql(item: str) -> str:
+    return f"""
+k AS (SELECT session_id, user_id FROM ({SESSION_FILTER_SQL})),
+a AS (SELECT r.* FROM ({READABLE_ACTIONS_SQL}) r SEMI JOIN k USING (session_id, user_id)),
+ev AS ({_events_sql(item, "a")}),
+per AS (SELECT session_id, user_id, id, count(*) FILTER (kind = 'click') AS click_count,
+               count(*) FILTER (kind = 'order') AS order_count,
+               count(*) FILTER (kind = 'pay') AS pay_count FROM ev GROUP BY ALL),
+top AS (
+  SELECT CAST(row_number() OVER (ORDER BY click_count DESC, order_count DESC, pay_count DESC, id)
+              AS INTEGER) AS rank, id, click_count, order_count, pay_count
+  FROM (SELECT id, CAST(sum(click_count) AS BIGINT) AS click_count,
+               CAST(sum(order_count) AS BIGINT) AS order_count,
+               CAST(sum(pay_count) AS BIGINT) AS pay_count FROM per GROUP BY id)
+  WHERE click_count + order_count + pay_count > 0
+  QUALIFY rank <= 10)"""
+
+
+TOP_CATEGORIES_SQL = f"""WITH {_kept_counts_sql("category")}
+SELECT rank, id AS category_id, click_count, order_count, pay_count FROM top"""
+
+TOP_PRODUCTS_SQL = f"""WITH {_kept_counts_sql("product")}
+SELECT rank, id AS product_id, click_count, order_count, pay_count FROM top"""
+
+TOP_CATEGORY_SESSIONS_SQL = f"""WITH {_kept_counts_sql("category")}
+SELECT p.id AS category_id, session_id, user_id, p.click_count,
+       CAST(row_number() OVER (PARTITION BY p.id ORDER BY p.click_count DESC, session_id, user_id)
+            AS INTEGER) AS rank
+FROM per p JOIN top t ON p.id = t.id WHERE p.click_count > 0
+QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY p.click_count DESC, session_id, user_id) <= 10"""
+
+CATEGORY_FUNNEL_SQL = f"""
+WITH a AS ({READABLE_ACTIONS_SQL}), ev AS ({_events_sql("category", "a")}),
+c AS (SELECT id AS category_id, count(*) FILTER (kind = 'click') AS click_count,
+             count(*) FILTER (kind = 'order') AS order_count,
+             count(*) FILTER (kind = 'pay') AS pay_count FROM ev GROUP BY 1)
+SELECT category_id, click_count, order_count, pay_count,
+       CASE WHEN click_count = 0 THEN NULL ELSE order_count / click_count END AS order_rate,
+       CASE WHEN order_count = 0 THEN NULL ELSE pay_count / order_count END AS pay_rate
+FROM c
+"""
+
+AREA_CATEGORY_GRID_SQL = f"""
+WITH a AS ({READABLE_ACTIONS_SQL}),
+c AS (SELECT DISTINCT click_category_id AS category_id FROM a WHERE click_category_id <> -1),
+ar AS (SELECT DISTINCT area FROM city_info),
+n AS (SELECT ci.area, a.click_category_id AS category_id, count(*) AS n
+      FROM a JOIN city_info ci USING (city_id) WHERE a.click_category_id <> -1 GROUP BY 1, 2)
+SELECT ar.area, c.category_id, CAST(coalesce(n.n, 0) AS BIGINT) AS click_count
+FROM ar CROSS JOIN c LEFT JOIN n ON n.area = ar.area AND n.category_id = c.category_id
+"""
+
+PRODUCT_STATUS_EXPR_SQL = """(CASE WHEN json_valid(extend_info) AND json_type(extend_info) = 'OBJECT' THEN
+  CASE WHEN json_type(extend_info, '$.product_status') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+            AND CAST(json_extract(extend_info, '$.product_status') AS DOUBLE) IN (0, 1)
+       THEN CAST(CAST(json_extract(extend_info, '$.product_status') AS DOUBLE) AS INTEGER)
+       WHEN json_type(extend_info, '$.product_status') = 'VARCHAR'
+            AND json_extract_string(extend_info, '$.product_status') IN ('0', '1')
+       THEN CAST(json_extract_string(extend_info, '$.product_status') AS INTEGER) END END)"""
+
+PRODUCT_STATUS_SQL = f"""
+SELECT product_id, product_name, {PRODUCT_STATUS_EXPR_SQL} AS product_status,
+       CASE {PRODUCT_STATUS_EXPR_SQL} WHEN 0 THEN 'self-operated' WHEN 1 THEN 'third-party' END
+       AS status_label
+FROM product_info
+"""
+
+AREA_TOP_PRODUCTS_SQL = f"""
+WITH a AS ({READABLE_ACTIONS_SQL}),
+l AS (SELECT ci.area, ci.city_name, a.click_product_id AS product_id
+      FROM a JOIN city_info ci USING (city_id) WHERE a.click_product_id <> -1),
+c AS (SELECT area, product_id, count(*) AS click_count,
+             list_sort(list_distinct(list(city_name))) AS city_names FROM l GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY area ORDER BY click_count DESC, product_id)
+                     AS INTEGER) AS rank FROM c QUALIFY rank <= 3)
+SELECT area, rank, product_id, click_count, p.product_name,
+       {PRODUCT_STATUS_EXPR_SQL.replace("extend_info", "p.extend_info")} AS product_status, city_names
+FROM r LEFT JOIN product_info p USING (product_id)
+"""
+
+PAGE_CONVERSION_SQL = f"""
+WITH k AS (SELECT session_id, user_id FROM ({SESSION_FILTER_SQL})),
+a AS (SELECT r.* FROM ({READABLE_ACTIONS_SQL}) r SEMI JOIN k USING (session_id, user_id)),
+l AS (SELECT page_id, lag(page_id) OVER (PARTITION BY session_id, user_id
+                                          ORDER BY action_time, action_id) AS prev FROM a),
+f AS (SELECT * FROM (VALUES (1, 2), (2, 3), (3, 4), (4, 5), (5, 6), (6, 7)) t(from_page, to_page)),
+h AS (SELECT prev AS from_page, page_id AS to_page, count(*) AS n FROM l GROUP BY 1, 2),
+v AS (SELECT page_id AS from_page, count(*) AS views FROM a GROUP BY 1)
+SELECT CAST(f.from_page AS BIGINT) AS from_page, CAST(f.to_page AS BIGINT) AS to_page,
+       CAST(coalesce(h.n, 0) AS BIGINT) AS hop_count, CAST(coalesce(v.views, 0) AS BIGINT) AS views,
+       CASE WHEN coalesce(v.views, 0) = 0 THEN NULL ELSE coalesce(h.n, 0) / v.views END AS rate
+FROM f LEFT JOIN h ON h.from_page = f.from_page AND h.to_page = f.to_page
+LEFT JOIN v ON v.from_page = f.from_page
+"""

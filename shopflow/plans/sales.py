@@ -129,3 +129,78 @@ def calendar_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.quarter(d).alias("quarter"),
         F.when(day <= 10, 1).when(day <= 20, 2).otherwise(3).alias("period"),
         F.when(day <= 15, 1).otherwise(2).alias("halfmonth"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their
+# names. Tests compare the jobs above with them.
+
+def _date_sql(col: str) -> str:
+    return (rf"CASE WHEN regexp_full_match({col}, '\d{{4}}-\d{{1,2}}-\d{{1,2}}') "
+            f"THEN CAST(try_strptime({col}, '%Y-%m-%d') AS DATE) END")
+
+
+_DATED_LINES_SQL = f"""
+WITH h AS (SELECT DISTINCT * FROM tbstock), l AS (SELECT DISTINCT * FROM tbstockdetail),
+d AS (SELECT {_date_sql("dateid")} AS order_date, theyear FROM tbdate),
+dl AS (SELECT l.ordernumber, l.itemid, l.number, CAST(l.amount AS DECIMAL(18,2)) AS amount,
+              d.theyear
+       FROM l JOIN h USING (ordernumber) JOIN d ON d.order_date = {_date_sql("h.dateid")})
+"""
+
+SALES_BY_YEAR_SQL = _DATED_LINES_SQL + """
+SELECT theyear, count(*) AS line_count, count(DISTINCT ordernumber) AS order_count,
+       CAST(sum(amount) AS DECIMAL(18,2)) AS amount
+FROM dl GROUP BY theyear
+"""
+
+MAX_ORDER_BY_YEAR_SQL = _DATED_LINES_SQL + """
+SELECT theyear, CAST(max(total) AS DECIMAL(18,2)) AS max_order_amount
+FROM (SELECT theyear, ordernumber, sum(amount) AS total FROM dl GROUP BY 1, 2)
+GROUP BY theyear HAVING max(total) IS NOT NULL
+"""
+
+BEST_ITEM_BY_YEAR_SQL = _DATED_LINES_SQL + """
+SELECT theyear, itemid, amount FROM (
+  SELECT theyear, itemid, CAST(sum(amount) AS DECIMAL(18,2)) AS amount FROM dl GROUP BY 1, 2)
+WHERE amount IS NOT NULL
+QUALIFY amount = max(amount) OVER (PARTITION BY theyear)
+"""
+
+BEST_ITEM_BY_YEAR_QUANTITY_SQL = _DATED_LINES_SQL + """
+SELECT theyear, itemid, quantity FROM (
+  SELECT theyear, itemid, CAST(sum(number) AS BIGINT) AS quantity FROM dl GROUP BY 1, 2)
+QUALIFY quantity = max(quantity) OVER (PARTITION BY theyear)
+"""
+
+GLOBAL_SALES_TOTAL_SQL = """
+SELECT count(*) AS line_count, count(DISTINCT ordernumber) AS order_count,
+       CAST(sum(number) AS BIGINT) AS total_number,
+       CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_amount
+FROM (SELECT DISTINCT * FROM tbstockdetail)
+"""
+
+ORDERS_WITHOUT_LINES_SQL = f"""
+SELECT ordernumber, locationid, {_date_sql("dateid")} AS order_date
+FROM (SELECT DISTINCT * FROM tbstock) h
+WHERE NOT EXISTS (SELECT 1 FROM tbstockdetail l WHERE l.ordernumber = h.ordernumber)
+"""
+
+SALES_LINES_CONFORM_SQL = f"""
+WITH h AS (SELECT DISTINCT * FROM tbstock), l AS (SELECT DISTINCT * FROM tbstockdetail)
+SELECT l.ordernumber, l.rownum, l.itemid, l.number, CAST(l.price AS DECIMAL(18,2)) AS price,
+       CAST(l.amount AS DECIMAL(18,2)) AS amount, {_date_sql("h.dateid")} AS order_date,
+       upper(trim(h.locationid)) AS locationid, h.ordernumber IS NOT NULL AS has_header
+FROM l LEFT JOIN h USING (ordernumber)
+"""
+
+CALENDAR_DIMENSION_SQL = f"""
+WITH s AS (SELECT min({_date_sql("dateid")}) AS a, max({_date_sql("dateid")}) AS b FROM tbstock),
+d AS (SELECT CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS d FROM s)
+SELECT strftime(d, '%Y-%-m-%-d') AS dateid, CAST(year(d) * 100 + month(d) AS INTEGER) AS years,
+       CAST(year(d) AS INTEGER) AS theyear, CAST(month(d) AS INTEGER) AS month,
+       CAST(day(d) AS INTEGER) AS day, CAST(isodow(d) AS INTEGER) AS weekday,
+       CAST(weekofyear(d) AS INTEGER) AS week, CAST(quarter(d) AS INTEGER) AS quarter,
+       CASE WHEN day(d) <= 10 THEN 1 WHEN day(d) <= 20 THEN 2 ELSE 3 END AS period,
+       CASE WHEN day(d) <= 15 THEN 1 ELSE 2 END AS halfmonth
+FROM d
+"""

@@ -213,51 +213,165 @@ def approx_visit_length_quantiles(spark: SparkSession, tables_dir: str,
 # Reference SQL (DuckDB dialect) over the raw tables registered as views under their
 # names. Tests compare the jobs above with them.
 
-READABLE_ACTIONS_SQL = r"""
-SELECT DISTINCT * EXCLUDE (action_time),
-       try_strptime(action_time, '%Y-%m-%d %H:%M:%S') AS action_time
-FROM user_visit_action
-WHERE regexp_full_match(action_time, '\d{4}-\d{2}-\d{2} \d{1,2}:\d{2}:\d{2}')
-  AND try_strptime(action_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
-"""
+from shopflow.plans.actions import READABLE_ACTIONS_SQL  # noqa: E402
 
 SESSIONS_SQL = f"""
 SELECT session_id, user_id, min(action_time) AS start_time, max(action_time) AS end_time,
        CAST(date_diff('second', min(action_time), max(action_time)) AS BIGINT) AS visit_length,
-       CAST(count(*) AS BIGINT) AS step_length
+       CAST(count(*) AS BIGINT) AS step_length,
+       coalesce(list_sort(list_distinct(list(search_keyword) FILTER (search_keyword <> ''))),
+                []::VARCHAR[]) AS search_keywords,
+       coalesce(list_sort(list_distinct(list(click_category_id) FILTER (click_category_id <> -1))),
+                []::BIGINT[]) AS click_category_ids
 FROM ({READABLE_ACTIONS_SQL}) a
 GROUP BY session_id, user_id
 """
 
+SESSION_ROLLUP_SQL = SESSIONS_SQL
+
+SESSION_ENRICH_SQL = f"""
+SELECT s.session_id, s.user_id, start_time, visit_length, step_length, search_keywords,
+       click_category_ids, u.age, u.professional, u.city, u.sex
+FROM ({SESSIONS_SQL}) s JOIN user_info u USING (user_id)
+"""
+
+SESSION_FILTER_SQL = SESSION_ENRICH_SQL + " WHERE u.age BETWEEN 20 AND 50"
+
+VISIT_LENGTH_BUCKET_SQL = f"""
+SELECT session_id, user_id, visit_length,
+  CASE WHEN visit_length = 0 THEN '0s' WHEN visit_length <= 3 THEN '1s_3s'
+       WHEN visit_length <= 6 THEN '4s_6s' WHEN visit_length <= 9 THEN '7s_9s'
+       WHEN visit_length <= 30 THEN '10s_30s' WHEN visit_length <= 60 THEN '30s_60s'
+       WHEN visit_length <= 180 THEN '1m_3m' WHEN visit_length <= 600 THEN '3m_10m'
+       WHEN visit_length <= 1800 THEN '10m_30m' ELSE '30m' END AS visit_bucket
+FROM ({SESSIONS_SQL}) s
+"""
+
+STEP_LENGTH_BUCKET_SQL = f"""
+SELECT session_id, user_id, step_length,
+  CASE WHEN step_length <= 3 THEN '1_3' WHEN step_length <= 6 THEN '4_6'
+       WHEN step_length <= 9 THEN '7_9' WHEN step_length <= 30 THEN '10_30'
+       WHEN step_length <= 60 THEN '30_60' ELSE '60' END AS step_bucket
+FROM ({SESSIONS_SQL}) s
+"""
+
+_LOWER_VISIT_TAG = """CASE WHEN visit_length = 0 THEN '0s' WHEN visit_length <= 3 THEN '1s_3s'
+       WHEN visit_length <= 6 THEN '4s_6s' WHEN visit_length <= 9 THEN '7s_9s'
+       WHEN visit_length <= 29 THEN '10s_30s' WHEN visit_length <= 59 THEN '30s_60s'
+       WHEN visit_length <= 179 THEN '1m_3m' WHEN visit_length <= 599 THEN '3m_10m'
+       WHEN visit_length <= 1799 THEN '10m_30m' ELSE '30m' END"""
+
+_LOWER_STEP_TAG = """CASE WHEN step_length <= 3 THEN '1_3' WHEN step_length <= 6 THEN '4_6'
+       WHEN step_length <= 9 THEN '7_9' WHEN step_length <= 29 THEN '10_30'
+       WHEN step_length <= 59 THEN '30_60' ELSE '60' END"""
+
+
+def _share_sql(n: str, d: str) -> str:
+    return f"CASE WHEN {d} = 0 THEN 0.0 ELSE ((200 * {n} + {d}) // (2 * {d})) / 100.0 END"
+
+
+def _long_ratio_sql(tag: str) -> str:
+    return f"""
+SELECT tag, session_count, {_share_sql("session_count", "total")} AS ratio FROM (
+  SELECT tag, count(*) AS session_count, sum(count(*)) OVER () AS total
+  FROM (SELECT {tag} AS tag FROM ({SESSIONS_SQL}) s) GROUP BY tag)
+"""
+
+
+VISIT_LENGTH_RATIO_SQL = _long_ratio_sql(_LOWER_VISIT_TAG)
+STEP_LENGTH_RATIO_SQL = _long_ratio_sql(_LOWER_STEP_TAG)
+
+SESSION_HOUR_SHARE_SQL = f"""
+SELECT CAST(hour AS INTEGER) AS hour, session_count, {_share_sql("session_count", "total")} AS share
+FROM (SELECT hour(start_time) AS hour, count(*) AS session_count, sum(count(*)) OVER () AS total
+      FROM ({SESSIONS_SQL}) s GROUP BY 1)
+"""
+
+SESSION_DATE_HOUR_COUNTS_SQL = f"""
+SELECT CAST(start_time AS DATE) AS day, CAST(hour(start_time) AS INTEGER) AS hour,
+       count(*) AS session_count
+FROM ({SESSIONS_SQL}) s GROUP BY 1, 2
+"""
+
+SESSION_SAMPLE_QUOTA_SQL = f"""
+WITH k AS ({SESSION_FILTER_SQL}),
+st AS (SELECT CAST(start_time AS DATE) AS day, CAST(hour(start_time) AS INTEGER) AS hour,
+              count(*) AS session_count FROM k GROUP BY 1, 2),
+d AS (SELECT *, count(DISTINCT day) OVER () AS days,
+             sum(session_count) OVER (PARTITION BY day) AS n_d FROM st),
+t AS (SELECT *, least(100 // days, n_d) AS t FROM d),
+b AS (SELECT *, (t * session_count) // n_d AS base, (t * session_count) % n_d AS rem FROM t),
+r AS (SELECT *, t - sum(base) OVER (PARTITION BY day) AS leftover,
+             row_number() OVER (PARTITION BY day ORDER BY rem DESC, hour) AS o FROM b)
+SELECT day, hour, session_count,
+       CAST(base + CASE WHEN o <= leftover THEN 1 ELSE 0 END AS BIGINT) AS quota FROM r
+"""
+
+LONGEST_SESSIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY visit_length DESC, step_length DESC, session_id, user_id)
+            AS INTEGER) AS rank, session_id, user_id, start_time, visit_length, step_length
+FROM ({SESSIONS_SQL}) s
+ORDER BY visit_length DESC, step_length DESC, session_id, user_id LIMIT 20
+"""
+
+SESSION_ACTION_GAPS_SQL = f"""
+SELECT action_id, session_id, user_id, action_time,
+       CAST(date_diff('second', lag(action_time) OVER w, action_time) AS BIGINT) AS gap_seconds
+FROM ({READABLE_ACTIONS_SQL}) a
+WINDOW w AS (PARTITION BY session_id, user_id ORDER BY action_time, action_id)
+"""
+
+SESSION_PAGE_PATH_SQL = f"""
+SELECT session_id, user_id, pages, CAST(len(pages) AS BIGINT) AS page_count,
+       pages[1] AS first_page, pages[len(pages)] AS last_page
+FROM (SELECT session_id, user_id, list(page_id ORDER BY action_time, action_id) AS pages
+      FROM ({READABLE_ACTIONS_SQL}) a GROUP BY 1, 2)
+"""
+
+DAILY_SESSION_RATIO_SQL_TEMPLATE = f"""
+WITH s AS (
+  SELECT CAST(date AS DATE) AS date, session_id, user_id,
+         date_diff('second', min(action_time), max(action_time)) AS visit_length,
+         count(*) AS step_length
+  FROM ({READABLE_ACTIONS_SQL}) a GROUP BY 1, 2, 3),
+k AS (SELECT s.* FROM s JOIN user_info u USING (user_id) WHERE u.age BETWEEN 20 AND 50)
+"""
+
+_RATIO_COLUMNS = [
+    ("visit_length BETWEEN 1 AND 3", "visit_length_1s_3s_ratio"),
+    ("visit_length BETWEEN 4 AND 6", "visit_length_4s_6s_ratio"),
+    ("visit_length BETWEEN 7 AND 9", "visit_length_7s_9s_ratio"),
+    ("visit_length BETWEEN 10 AND 30", "visit_length_10s_30s_ratio"),
+    ("visit_length BETWEEN 31 AND 60", "visit_length_30s_60s_ratio"),
+    ("visit_length BETWEEN 61 AND 180", "visit_length_1m_3m_ratio"),
+    ("visit_length BETWEEN 181 AND 600", "visit_length_3m_10m_ratio"),
+    ("visit_length BETWEEN 601 AND 1800", "visit_length_10m_30m_ratio"),
+    ("visit_length >= 1801", "visit_length_30m_ratio"),
+    ("step_length BETWEEN 1 AND 3", "step_length_1_3_ratio"),
+    ("step_length BETWEEN 4 AND 6", "step_length_4_6_ratio"),
+    ("step_length BETWEEN 7 AND 9", "step_length_7_9_ratio"),
+    ("step_length BETWEEN 10 AND 30", "step_length_10_30_ratio"),
+    ("step_length BETWEEN 31 AND 60", "step_length_30_60_ratio"),
+    ("step_length >= 61", "step_length_60_ratio"),
+]
+
+
+def _report_select(group: str) -> str:
+    counts = ", ".join(f"count(*) FILTER ({cond}) AS c{i}" for i, (cond, _) in enumerate(_RATIO_COLUMNS))
+    shares = ", ".join(f"{_share_sql(f'c{i}', 'n')} AS {name}"
+                       for i, (_, name) in enumerate(_RATIO_COLUMNS))
+    keys = f"{group}, " if group else ""
+    by = f" GROUP BY {group}" if group else ""
+    return (f"SELECT {keys}CAST(n AS BIGINT) AS session_count, {shares} FROM "
+            f"(SELECT {keys}count(*) AS n, {counts} FROM k{by})")
+
+
 SESSION_RATIO_REPORT_SQL = f"""
 WITH s AS ({SESSIONS_SQL}),
-k AS (SELECT s.* FROM s JOIN user_info u USING (user_id) WHERE u.age BETWEEN 20 AND 50),
-c AS (SELECT count(*) AS n,
-  count(*) FILTER (visit_length BETWEEN 1 AND 3) AS v1,
-  count(*) FILTER (visit_length BETWEEN 4 AND 6) AS v2,
-  count(*) FILTER (visit_length BETWEEN 7 AND 9) AS v3,
-  count(*) FILTER (visit_length BETWEEN 10 AND 30) AS v4,
-  count(*) FILTER (visit_length BETWEEN 31 AND 60) AS v5,
-  count(*) FILTER (visit_length BETWEEN 61 AND 180) AS v6,
-  count(*) FILTER (visit_length BETWEEN 181 AND 600) AS v7,
-  count(*) FILTER (visit_length BETWEEN 601 AND 1800) AS v8,
-  count(*) FILTER (visit_length >= 1801) AS v9,
-  count(*) FILTER (step_length BETWEEN 1 AND 3) AS s1,
-  count(*) FILTER (step_length BETWEEN 4 AND 6) AS s2,
-  count(*) FILTER (step_length BETWEEN 7 AND 9) AS s3,
-  count(*) FILTER (step_length BETWEEN 10 AND 30) AS s4,
-  count(*) FILTER (step_length BETWEEN 31 AND 60) AS s5,
-  count(*) FILTER (step_length >= 61) AS s6
-  FROM k)
-SELECT CAST(n AS BIGINT) AS session_count,
-  {", ".join(f"CASE WHEN n = 0 THEN 0.0 ELSE ((200 * {c} + n) // (2 * n)) / 100.0 END AS {name}"
-             for c, name in [("v1", "visit_length_1s_3s_ratio"), ("v2", "visit_length_4s_6s_ratio"),
-                             ("v3", "visit_length_7s_9s_ratio"), ("v4", "visit_length_10s_30s_ratio"),
-                             ("v5", "visit_length_30s_60s_ratio"), ("v6", "visit_length_1m_3m_ratio"),
-                             ("v7", "visit_length_3m_10m_ratio"), ("v8", "visit_length_10m_30m_ratio"),
-                             ("v9", "visit_length_30m_ratio"), ("s1", "step_length_1_3_ratio"),
-                             ("s2", "step_length_4_6_ratio"), ("s3", "step_length_7_9_ratio"),
-                             ("s4", "step_length_10_30_ratio"), ("s5", "step_length_30_60_ratio"),
-                             ("s6", "step_length_60_ratio")])}
-FROM c
+k AS (SELECT s.* FROM s JOIN user_info u USING (user_id) WHERE u.age BETWEEN 20 AND 50)
+SELECT '{task_id_for(dict(start_date=None, end_date=None, start_age=20, end_age=50,
+                          professionals=None, cities=None, sex=None, keywords=None,
+                          category_ids=None))}' AS taskid, * FROM ({_report_select("")})
 """
+
+DAILY_SESSION_RATIO_SQL = DAILY_SESSION_RATIO_SQL_TEMPLATE + _report_select("date")

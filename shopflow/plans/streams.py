@@ -103,3 +103,52 @@ ad_stream_user_daily_clicks = _ad_table("user_daily_clicks")
 ad_stream_city_traffic = _ad_table("city_traffic")
 ad_stream_province_top = _ad_table("province_top")
 ad_stream_last_hour = _ad_table("last_hour")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their
+# names: the final content each stream must reach.
+
+_WORDS_SQL = """(SELECT arrival_time, unnest(string_split(value, ' ')) AS word FROM socket_lines)"""
+
+STREAM_BATCH_WORD_COUNT_SQL = f"""
+SELECT make_timestamp((epoch_us(arrival_time) // 5000000) * 5000000) AS window_start,
+       make_timestamp((epoch_us(arrival_time) // 5000000) * 5000000 + 5000000) AS window_end,
+       word, count(*) AS count
+FROM {_WORDS_SQL} w WHERE word <> '' GROUP BY 1, 2, 3
+"""
+
+STREAM_SLIDING_COUNT_SQL = f"""
+SELECT make_timestamp(s) AS window_start, make_timestamp(s + 9000000) AS window_end,
+       word, count(*) AS count
+FROM (SELECT (epoch_us(arrival_time) // 3000000) * 3000000 - k * 3000000 AS s, word
+      FROM {_WORDS_SQL} w, range(0, 3) t(k) WHERE word <> '')
+GROUP BY 1, 2, 3
+"""
+
+STREAM_RUNNING_COUNT_SQL = f"""
+SELECT word, count(*) AS count FROM {_WORDS_SQL} w WHERE word <> '' GROUP BY word
+"""
+
+STREAM_CHECKPOINT_RESUME_SQL = STREAM_RUNNING_COUNT_SQL
+
+STREAM_WORD_COUNT_UPSERT_SQL = f"""
+SELECT word, count(*) AS word_count FROM {_WORDS_SQL} w WHERE word <> '' GROUP BY word
+"""
+
+STREAM_WORD_COUNT_SINK_SQL = f"""
+SELECT make_timestamp((epoch_us(arrival_time) // 5000000) * 5000000) AS window_start,
+       word, count(*) AS word_count
+FROM {_WORDS_SQL} w WHERE word <> '' GROUP BY 1, 2
+"""
+
+WORD_COUNT_TEXT_EXPORT_SQL = f"""
+SELECT word || ',' || CAST(count(*) AS VARCHAR) AS value
+FROM {_WORDS_SQL} w WHERE word <> '' GROUP BY word
+"""
+
+STREAM_BLACKLIST_FILTER_SQL = """
+SELECT log_id, arrival_time, value FROM access_log a
+WHERE NOT EXISTS (
+  SELECT 1 FROM name_blacklist b
+  WHERE b.blocked AND strpos(a.value, ',') > 0 AND b.name = split_part(a.value, ',', 2))
+"""
