@@ -375,3 +375,30 @@ SELECT '{task_id_for(dict(start_date=None, end_date=None, start_age=20, end_age=
 """
 
 DAILY_SESSION_RATIO_SQL = DAILY_SESSION_RATIO_SQL_TEMPLATE + _report_select("date")
+
+PACK_SESSION_RECORDS_SQL = f"""
+SELECT session_id, user_id,
+       'sessionid=' || session_id || '|searchKeywords=' || array_to_string(search_keywords, ',')
+       || '|clickCategoryIds=' || array_to_string(click_category_ids, ',')
+       || '|visitLength=' || CAST(visit_length AS VARCHAR)
+       || '|stepLength=' || CAST(step_length AS VARCHAR)
+       || '|startTime=' || strftime(start_time, '%Y-%m-%d %H:%M:%S') AS record
+FROM ({SESSIONS_SQL}) s
+"""
+
+
+def _field_sql(key: str) -> str:
+    first = f"list_filter(string_split(record, '|'), lambda f: split_part(f, '=', 1) = '{key}')[1]"
+    return f"nullif(regexp_extract({first}, '(?s)^[^=]*=(.*)$', 1), '')"
+
+
+UNPACK_SESSION_RECORDS_SQL = f"""
+SELECT {_field_sql("sessionid")} AS session_id,
+       string_split({_field_sql("searchKeywords")}, ',') AS search_keywords,
+       list_transform(string_split({_field_sql("clickCategoryIds")}, ','),
+                      lambda x: CAST(x AS BIGINT)) AS click_category_ids,
+       CAST({_field_sql("visitLength")} AS BIGINT) AS visit_length,
+       CAST({_field_sql("stepLength")} AS BIGINT) AS step_length,
+       strptime({_field_sql("startTime")}, '%Y-%m-%d %H:%M:%S') AS start_time
+FROM ({PACK_SESSION_RECORDS_SQL}) p
+"""

@@ -77,32 +77,46 @@ def word_count_text_export(spark: SparkSession, tables_dir: str,
     return spark.read.text(folder)
 
 
-def _ad_outputs(spark: SparkSession, tables_dir: str) -> str:
+def _ad_outputs(spark: SparkSession, tables_dir: str, outputs: tuple[str, ...]) -> str:
     work = job_dir(spark, "ad_pipeline")
-    ads.run_pipeline(spark, tables_dir, work)
+    ads.run_pipeline(spark, tables_dir, work, refresh_every=0, outputs=outputs)
     return work
 
 
 def ad_click_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct typed clicks appended by the ingest stream."""
-    work = _ad_outputs(spark, tables_dir)
+    work = _ad_outputs(spark, tables_dir, ())
     return ads.read_output(spark, work, "clicks").select(
         "click_time", "day", "province", "city", "user_id", "adid", "arrival_time")
 
 
-def _ad_table(name: str):
-    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return ads.read_output(spark, _ad_outputs(spark, tables_dir), name)
-    run.__name__ = f"ad_stream_{name}"
-    run.__doc__ = f"The ``{name}`` table maintained by the ad stream."
-    return run
+def ad_stream_blacklist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocked users, as maintained by the ad stream."""
+    return ads.read_output(spark, _ad_outputs(spark, tables_dir, ("blacklist",)), "blacklist")
 
 
-ad_stream_blacklist = _ad_table("blacklist")
-ad_stream_user_daily_clicks = _ad_table("user_daily_clicks")
-ad_stream_city_traffic = _ad_table("city_traffic")
-ad_stream_province_top = _ad_table("province_top")
-ad_stream_last_hour = _ad_table("last_hour")
+def ad_stream_user_daily_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct clicks per (day, user, ad), as maintained by the ad stream."""
+    work = _ad_outputs(spark, tables_dir, ("user_daily_clicks",))
+    return ads.read_output(spark, work, "user_daily_clicks")
+
+
+def ad_stream_city_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted clicks per (day, province, city, ad), as maintained by the ad stream."""
+    work = _ad_outputs(spark, tables_dir, ("city_traffic",))
+    return ads.read_output(spark, work, "city_traffic")
+
+
+def ad_stream_province_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top three ads per (day, province), as maintained by the ad stream."""
+    work = _ad_outputs(spark, tables_dir, ("province_top",))
+    return ads.read_output(spark, work, "province_top")
+
+
+def ad_stream_last_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted clicks per (minute, ad) in the last hour, as maintained by the ad stream."""
+    work = _ad_outputs(spark, tables_dir, ("last_hour",))
+    return ads.read_output(spark, work, "last_hour")
 
 
 # Reference SQL (DuckDB dialect) over the raw tables registered as views under their
