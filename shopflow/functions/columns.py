@@ -6,9 +6,10 @@ whole-stage code generation and are evaluated on the executors.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -24,16 +25,34 @@ def _ntz_epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
+_FIXED_OFFSET_ZONES = re.compile(r"^(UTC|GMT|UT|Z|Etc/(UTC|GMT|UCT|Zulu|Universal)|"
+                                 r"Etc/GMT[+-]\d{1,2}|(UTC|GMT)?[+-]\d{2}:?\d{2})$")
+
+LOCAL_TIME_FORMAT = "yyyy-MM-dd H:mm:ss"
+
+
+def _session_zone_is_fixed() -> bool:
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return False
+    return bool(_FIXED_OFFSET_ZONES.match(spark.conf.get("spark.sql.session.timeZone", "")))
+
+
 def parse_local_time(c: ColumnOrName) -> Column:
     """Parse ``yyyy-MM-dd H:mm:ss`` to ``timestamp_ntz``; NULL when missing or unreadable.
 
-    The text is read as an instant at offset +00:00 and its epoch microseconds are
-    added to the ``timestamp_ntz`` epoch, so the result is the written wall-clock time
-    whatever the session time zone (no daylight-saving gaps) and impossible dates such
-    as February 30 give NULL.
+    The hour has one or two digits, seconds are whole, there is no zone; impossible
+    dates such as February 30 give NULL. In a session whose time zone has a fixed
+    offset (UTC, as ``build_session`` sets) the text is parsed as a timestamp and cast
+    to ``timestamp_ntz``, an exact round trip. In a zone with daylight-saving changes
+    that round trip would move times inside the spring-forward gap, so the text is read
+    as an instant at +00:00 and its epoch microseconds are added to the
+    ``timestamp_ntz`` epoch instead (about twice the cost).
     """
+    if _session_zone_is_fixed():
+        return F.try_to_timestamp(_col(c), F.lit(LOCAL_TIME_FORMAT)).cast("timestamp_ntz")
     instant = F.try_to_timestamp(F.concat(_col(c), F.lit(" +00:00")),
-                                 F.lit("yyyy-MM-dd H:mm:ss XXX"))
+                                 F.lit(LOCAL_TIME_FORMAT + " XXX"))
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _ntz_epoch())
 
 
