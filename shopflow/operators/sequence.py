@@ -34,17 +34,27 @@ def with_previous(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
     """
     group_cols, order_cols, carry_cols = list(group_cols), list(order_cols), list(carry_cols)
     fields = list(dict.fromkeys(order_cols + carry_cols))
+    row = F.struct(*fields)
     chunked = df.withColumn("_chunk", chunk)
     in_chunk = Window.partitionBy(*group_cols, "_chunk").orderBy(*order_cols)
-    local = chunked.withColumn("_prev", F.lag(F.struct(*fields)).over(in_chunk))
+    local = chunked.withColumn("_prev", F.lag(row).over(in_chunk)) \
+        .withColumn("_is_last", F.lead(F.lit(1)).over(in_chunk).isNull())
 
-    # Last row of each chunk (struct order is the sort order), then, per group, the
-    # last row of the chunk before: a window over one row per chunk.
-    last = local.groupBy(*group_cols, "_chunk").agg(F.max(F.struct(*fields)).alias("_last"))
+    # The last row of each chunk comes out of the same window (one row per chunk); a
+    # window over those rows, per group, hands each chunk the last row of the chunk
+    # before it.
+    last = local.where("_is_last").select(*group_cols, "_chunk", row.alias("_last"))
     by_chunk = Window.partitionBy(*group_cols).orderBy("_chunk")
-    carry_in = last.select(*group_cols, "_chunk",
-                           F.lag("_last").over(by_chunk).alias("_carry"))
-
-    joined = local.join(carry_in, [*group_cols, "_chunk"], "left")
+    carry_in = last.select(*group_cols, "_chunk", F.lag("_last").over(by_chunk).alias("_carry"))
+
+    # A NULL-safe join keeps groups with NULL keys whole, and (unlike a plain equi-join)
+    # adds no not-null filters to one side only, so both sides read the same shuffle.
+    keys = [*group_cols, "_chunk"]
+    right = carry_in.select(*[F.col(k).alias(f"_r{i}") for i, k in enumerate(keys)], "_carry")
+    cond = None
+    for i, k in enumerate(keys):
+        c = local[k].eqNullSafe(right[f"_r{i}"])
+        cond = c if cond is None else cond & c
+    joined = local.join(right, cond, "left")
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
     return joined.select(*df.columns, *[prev.getField(c).alias(prefix + c) for c in carry_cols])
