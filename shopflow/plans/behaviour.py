@@ -13,7 +13,7 @@ from shopflow.operators import actions as act
 from shopflow.operators import ranking
 from shopflow.operators import sequence as seq
 from shopflow.operators import sessions as ses
-from shopflow.plans.sessions import kept_sessions
+from shopflow.plans.sessions import ROLLUP_COLUMNS, kept_sessions
 from shopflow.sources.tables import read_table
 
 _INT = "S" + "9" * 19
@@ -50,17 +50,20 @@ def item_counts_per_session(actions: DataFrame, item: str) -> DataFrame:
         F.count_if(kind == "pay").alias("pay_count"))
 
 
-def _item_actions(spark, tables_dir, item, start_date=None, end_date=None):
+def _item_actions(spark, tables_dir, item, start_date=None, end_date=None, extra=()):
     raw = read_table(spark, tables_dir, "user_visit_action")
-    return act.readable_actions(raw, ["session_id", "user_id", f"click_{item}_id",
-                                      f"order_{item}_ids", f"pay_{item}_ids"],
-                                start_date, end_date)
+    columns = ["session_id", "user_id", f"click_{item}_id", f"order_{item}_ids",
+               f"pay_{item}_ids", *extra]
+    return act.readable_actions(raw, list(dict.fromkeys(columns)), start_date, end_date)
 
 
 def _kept_item_counts(spark, tables_dir, item, start_date=None, end_date=None, **filters):
-    actions = _item_actions(spark, tables_dir, item, start_date, end_date)
+    # One de-duplicated action set feeds both the session roll-up (for the filter) and
+    # the item counts, so the log is scanned and shuffled once.
+    actions = _item_actions(spark, tables_dir, item, start_date, end_date,
+                            extra=ROLLUP_COLUMNS)
     per_session = item_counts_per_session(actions, item)
-    kept = kept_sessions(spark, tables_dir, start_date, end_date, **filters) \
+    kept = kept_sessions(spark, tables_dir, actions=actions, **filters) \
         .select(*ses.SESSION_KEY)
     return per_session.join(kept, ses.SESSION_KEY, "left_semi")
 
@@ -116,8 +119,8 @@ def page_conversion(spark: SparkSession, tables_dir: str,
     flow = [int(p) for p in flow]
     hops = list(dict.fromkeys(zip(flow, flow[1:])))
     raw = read_table(spark, tables_dir, "user_visit_action")
-    actions = act.readable_actions(raw, ["session_id", "user_id", "page_id"], start_date, end_date)
-    kept = kept_sessions(spark, tables_dir, start_date, end_date, start_age=start_age,
+    actions = act.readable_actions(raw, [*ROLLUP_COLUMNS, "page_id"], start_date, end_date)
+    kept = kept_sessions(spark, tables_dir, actions=actions, start_age=start_age,
                          end_age=end_age, **filters).select(*ses.SESSION_KEY)
     actions = actions.join(kept, ses.SESSION_KEY, "left_semi")
     linked = seq.with_previous(actions, ses.SESSION_KEY, ["action_time", "action_id"],

@@ -27,11 +27,17 @@ def sessions_of(spark: SparkSession, tables_dir: str, start_date=None,
 
 
 def kept_sessions(spark: SparkSession, tables_dir: str, start_date=None, end_date=None,
-                  how: str = "inner", **filters) -> DataFrame:
-    """Rolled-up sessions joined to their users and passed through the task filter."""
+                  how: str = "inner", actions: DataFrame | None = None, **filters) -> DataFrame:
+    """Rolled-up sessions joined to their users and passed through the task filter.
+
+    ``actions`` may pass readable actions already built by the caller (with at least the
+    roll-up columns), so a job that also needs the actions themselves de-duplicates the
+    log once and both uses read the same shuffle.
+    """
     users = read_table(spark, tables_dir, "user_info")
-    enriched = ses.enrich_sessions(sessions_of(spark, tables_dir, start_date, end_date),
-                                   users, how)
+    sessions = ses.rollup_sessions(actions) if actions is not None else \
+        sessions_of(spark, tables_dir, start_date, end_date)
+    enriched = ses.enrich_sessions(sessions, users, how)
     return ses.filter_sessions(enriched, **filters)
 
 
