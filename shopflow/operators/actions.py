@@ -90,3 +90,15 @@ def quarantine_actions(raw: DataFrame) -> DataFrame:
                     F.lit("missing")).otherwise(F.lit("unparseable"))
     return distinct_actions(bad).select("action_id", "session_id", "date", "action_time",
                                         reason.alias("reason"))
+
+
+def add_time_keys(df: DataFrame, ts: str = "action_time") -> DataFrame:
+    """Add the time keys reports group by: day text, day key, minute key, date-hour
+    text and hour, all derived from one ``timestamp_ntz`` column."""
+    t = F.col(ts)
+    return df.select("*",
+                     F.date_format(t, "yyyy-MM-dd").alias("day_text"),
+                     F.date_format(t, "yyyyMMdd").alias("day_key"),
+                     F.date_format(t, "yyyyMMddHHmm").alias("minute_key"),
+                     F.date_format(t, "yyyy-MM-dd_HH").alias("date_hour"),
+                     F.hour(t).alias("hour_of_day"))

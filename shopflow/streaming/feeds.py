@@ -62,3 +62,26 @@ def replay_files(df: DataFrame, order_col: str, folder: str, files: int) -> str:
     for part in feed_slices(df, order_col, files):
         append_slice(part, folder)
     return folder
+
+
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Text lines from a socket feed, stamped with their arrival time.
+
+    Spark's socket source keeps no offsets, so it cannot replay after a failure: use
+    it for demonstrations, and a replayable source (files, Kafka) in production.
+    """
+    lines = spark.readStream.format("socket").option("host", host).option("port", int(port)) \
+        .load()
+    return lines.select(F.current_timestamp().cast("timestamp_ntz").alias("arrival_time"), "value")
+
+
+def kafka_values(spark: SparkSession, servers: str, topic: str,
+                 starting_offsets: str = "earliest") -> DataFrame:
+    """Message values of one Kafka topic as text, with the broker timestamp as arrival time.
+
+    Needs Spark's Kafka connector on the classpath (``spark-sql-kafka``).
+    """
+    raw = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers) \
+        .option("subscribe", topic).option("startingOffsets", starting_offsets).load()
+    return raw.select(F.col("timestamp").cast("timestamp_ntz").alias("arrival_time"),
+                      F.col("value").cast("string").alias("value"))

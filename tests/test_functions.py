@@ -101,3 +101,11 @@ def test_sql_functions(spark):
     assert got == {"a": 12.5, "b": None}
     parts = df.groupBy("k").agg(*sqlf.mean_parts("age")).select("k", sqlf.finish_mean("age"))
     assert dict(parts.collect()) == {"a": 12.5, "b": None}
+
+
+def test_add_time_keys(spark):
+    from shopflow.operators.actions import add_time_keys
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 1, 7, 5, 9),)], "action_time timestamp_ntz")
+    row = add_time_keys(df).first()
+    assert (row.day_text, row.day_key, row.minute_key, row.date_hour, row.hour_of_day) == \
+        ("2026-03-01", "20260301", "202603010705", "2026-03-01_07", 7)
