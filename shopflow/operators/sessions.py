@@ -26,21 +26,29 @@ def rollup_sessions(actions: DataFrame) -> DataFrame:
     start_time/end_time are the first and last action time, visit_length their
     difference in seconds, step_length the number of actions, search_keywords the
     distinct non-empty keywords and click_category_ids the distinct clicked categories
-    (both sorted).
+    (both sorted); the two lists are built only when their source columns are given,
+    so a report that needs neither does not read or shuffle them.
     """
     keyword = F.col("search_keyword")
     category = F.col("click_category_id")
+    lists = []
+    if "search_keyword" in actions.columns:
+        lists.append(F.array_sort(F.collect_set(F.when(keyword != "", keyword)))
+                     .alias("search_keywords"))
+    if "click_category_id" in actions.columns:
+        lists.append(F.array_sort(F.collect_set(F.when(category != -1, category)))
+                     .alias("click_category_ids"))
     sessions = actions.groupBy(*SESSION_KEY).agg(
         F.min("action_time").alias("start_time"),
         F.max("action_time").alias("end_time"),
         F.count(F.lit(1)).alias("step_length"),
-        F.array_sort(F.collect_set(F.when(keyword != "", keyword))).alias("search_keywords"),
-        F.array_sort(F.collect_set(F.when(category != -1, category))).alias("click_category_ids"),
+        *lists,
     )
     return sessions.select(
         *SESSION_KEY, "start_time", "end_time",
         F.timestamp_diff("SECOND", "start_time", "end_time").alias("visit_length"),
-        "step_length", "search_keywords", "click_category_ids")
+        "step_length", *[c for c in ("search_keywords", "click_category_ids")
+                         if c in sessions.columns])
 
 
 def enrich_sessions(sessions: DataFrame, users: DataFrame, how: str = "inner") -> DataFrame:

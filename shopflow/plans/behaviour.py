@@ -13,7 +13,7 @@ from shopflow.operators import actions as act
 from shopflow.operators import ranking
 from shopflow.operators import sequence as seq
 from shopflow.operators import sessions as ses
-from shopflow.plans.sessions import ROLLUP_COLUMNS, kept_sessions
+from shopflow.plans.sessions import ROLLUP_COLUMNS, SHAPE_COLUMNS, kept_sessions
 from shopflow.sources.tables import read_table
 
 _INT = "S" + "9" * 19
@@ -60,8 +60,9 @@ def _item_actions(spark, tables_dir, item, start_date=None, end_date=None, extra
 def _kept_item_counts(spark, tables_dir, item, start_date=None, end_date=None, **filters):
     # One de-duplicated action set feeds both the session roll-up (for the filter) and
     # the item counts, so the log is scanned and shuffled once.
+    needs_lists = bool(filters.get("keywords")) or bool(filters.get("category_ids"))
     actions = _item_actions(spark, tables_dir, item, start_date, end_date,
-                            extra=ROLLUP_COLUMNS)
+                            extra=ROLLUP_COLUMNS if needs_lists else SHAPE_COLUMNS)
     per_session = item_counts_per_session(actions, item)
     kept = kept_sessions(spark, tables_dir, actions=actions, **filters) \
         .select(*ses.SESSION_KEY)
@@ -119,7 +120,9 @@ def page_conversion(spark: SparkSession, tables_dir: str,
     flow = [int(p) for p in flow]
     hops = list(dict.fromkeys(zip(flow, flow[1:])))
     raw = read_table(spark, tables_dir, "user_visit_action")
-    actions = act.readable_actions(raw, [*ROLLUP_COLUMNS, "page_id"], start_date, end_date)
+    needs_lists = bool(filters.get("keywords")) or bool(filters.get("category_ids"))
+    columns = ROLLUP_COLUMNS if needs_lists else SHAPE_COLUMNS
+    actions = act.readable_actions(raw, [*columns, "page_id"], start_date, end_date)
     kept = kept_sessions(spark, tables_dir, actions=actions, start_age=start_age,
                          end_age=end_age, **filters).select(*ses.SESSION_KEY)
     actions = actions.join(kept, ses.SESSION_KEY, "left_semi")

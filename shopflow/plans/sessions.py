@@ -17,26 +17,36 @@ from shopflow.operators import sessions as ses
 from shopflow.sources.tables import read_table
 
 ROLLUP_COLUMNS = ["session_id", "user_id", "search_keyword", "click_category_id"]
+SHAPE_COLUMNS = ["session_id", "user_id"]
 
 
-def sessions_of(spark: SparkSession, tables_dir: str, start_date=None,
-                end_date=None) -> DataFrame:
+def sessions_of(spark: SparkSession, tables_dir: str, start_date=None, end_date=None,
+                columns=ROLLUP_COLUMNS) -> DataFrame:
+    """Sessions of the readable, distinct actions in the filed-date range.
+
+    With ``columns=SHAPE_COLUMNS`` only start, end, duration and depth are computed:
+    the de-duplication then shuffles four narrow columns instead of six.
+    """
     raw = read_table(spark, tables_dir, "user_visit_action")
-    actions = act.readable_actions(raw, ROLLUP_COLUMNS, start_date, end_date)
+    actions = act.readable_actions(raw, columns, start_date, end_date)
     return ses.rollup_sessions(actions)
 
 
 def kept_sessions(spark: SparkSession, tables_dir: str, start_date=None, end_date=None,
-                  how: str = "inner", actions: DataFrame | None = None, **filters) -> DataFrame:
+                  how: str = "inner", actions: DataFrame | None = None,
+                  with_lists: bool = False, **filters) -> DataFrame:
     """Rolled-up sessions joined to their users and passed through the task filter.
 
     ``actions`` may pass readable actions already built by the caller (with at least the
     roll-up columns), so a job that also needs the actions themselves de-duplicates the
-    log once and both uses read the same shuffle.
+    log once and both uses read the same shuffle. Keyword and category lists are built
+    when ``with_lists`` is set or a keyword or category filter needs them.
     """
     users = read_table(spark, tables_dir, "user_info")
+    needs_lists = bool(filters.get("keywords")) or bool(filters.get("category_ids"))
+    columns = ROLLUP_COLUMNS if needs_lists or with_lists else SHAPE_COLUMNS
     sessions = ses.rollup_sessions(actions) if actions is not None else \
-        sessions_of(spark, tables_dir, start_date, end_date)
+        sessions_of(spark, tables_dir, start_date, end_date, columns)
     enriched = ses.enrich_sessions(sessions, users, how)
     return ses.filter_sessions(enriched, **filters)
 
@@ -60,20 +70,20 @@ def session_filter(spark: SparkSession, tables_dir: str, start_date=None, end_da
     """Sessions passing a task's optional conditions (defaults: ages 20-50)."""
     return kept_sessions(spark, tables_dir, start_date, end_date, start_age=start_age,
                          end_age=end_age, professionals=professionals, cities=cities,
-                         sex=sex, keywords=keywords, category_ids=category_ids) \
+                         sex=sex, keywords=keywords, category_ids=category_ids, with_lists=True) \
         .drop("end_time")
 
 
 def visit_length_bucket(spark: SparkSession, tables_dir: str,
                         edges: str = "upper") -> DataFrame:
     """Each session's duration bucket."""
-    return ses.label_visit_length(sessions_of(spark, tables_dir), edges)
+    return ses.label_visit_length(sessions_of(spark, tables_dir, columns=SHAPE_COLUMNS), edges)
 
 
 def step_length_bucket(spark: SparkSession, tables_dir: str,
                        edges: str = "upper") -> DataFrame:
     """Each session's depth bucket."""
-    return ses.label_step_length(sessions_of(spark, tables_dir), edges)
+    return ses.label_step_length(sessions_of(spark, tables_dir, columns=SHAPE_COLUMNS), edges)
 
 
 def task_id_for(params: dict) -> str:
@@ -113,21 +123,22 @@ def daily_session_ratio(spark: SparkSession, tables_dir: str, start_age=20,
 def visit_length_ratio(spark: SparkSession, tables_dir: str, start_date=None,
                        end_date=None) -> DataFrame:
     """Long-form duration report (lower edges)."""
-    return ses.bucket_ratio_long(sessions_of(spark, tables_dir, start_date, end_date),
-                                 "visit", "lower")
+    return ses.bucket_ratio_long(sessions_of(spark, tables_dir, start_date, end_date,
+                                             SHAPE_COLUMNS), "visit", "lower")
 
 
 def step_length_ratio(spark: SparkSession, tables_dir: str, start_date=None,
                       end_date=None) -> DataFrame:
     """Long-form depth report (lower edges)."""
-    return ses.bucket_ratio_long(sessions_of(spark, tables_dir, start_date, end_date),
-                                 "step", "lower")
+    return ses.bucket_ratio_long(sessions_of(spark, tables_dir, start_date, end_date,
+                                             SHAPE_COLUMNS), "step", "lower")
 
 
 def session_hour_share(spark: SparkSession, tables_dir: str, start_date=None,
                        end_date=None) -> DataFrame:
     """Share of sessions starting in each hour of the day."""
-    return ses.start_hour_share(sessions_of(spark, tables_dir, start_date, end_date))
+    return ses.start_hour_share(sessions_of(spark, tables_dir, start_date, end_date,
+                                            SHAPE_COLUMNS))
 
 
 def session_date_hour_counts(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
@@ -136,7 +147,7 @@ def session_date_hour_counts(spark: SparkSession, tables_dir: str, **filters) ->
         sessions = kept_sessions(spark, tables_dir, **{"start_age": None, "end_age": None,
                                                        **filters})
     else:
-        sessions = sessions_of(spark, tables_dir)
+        sessions = sessions_of(spark, tables_dir, columns=SHAPE_COLUMNS)
     return ses.date_hour_counts(sessions)
 
 
@@ -157,7 +168,7 @@ def session_stratified_sample(spark: SparkSession, tables_dir: str, total: int =
 
 def longest_sessions(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """Top n sessions by duration, then depth, then key; a top-k, so the limit is the point."""
-    sessions = sessions_of(spark, tables_dir)
+    sessions = sessions_of(spark, tables_dir, columns=SHAPE_COLUMNS)
     order = [F.desc("visit_length"), F.desc("step_length"), F.asc("session_id"),
              F.asc("user_id")]
     top = sessions.orderBy(*order).limit(int(n))
@@ -208,7 +219,7 @@ def unpack_session_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_visit_length_quantiles(spark: SparkSession, tables_dir: str,
                                   accuracy: int = 10_000) -> DataFrame:
     """Per start day: exact session count and approximate p50, p90, p99 of duration."""
-    sessions = sessions_of(spark, tables_dir)
+    sessions = sessions_of(spark, tables_dir, columns=SHAPE_COLUMNS)
     q = F.percentile_approx("visit_length", [0.5, 0.9, 0.99], accuracy)
     agg = sessions.groupBy(F.to_date("start_time").alias("day")).agg(
         F.count(F.lit(1)).alias("session_count"), q.alias("q"))
