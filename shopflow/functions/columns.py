@@ -61,8 +61,14 @@ def parse_loose_date(c: ColumnOrName) -> Column:
     return F.try_to_date(_col(c), "yyyy-M-d")
 
 
+def trim_space(c: ColumnOrName) -> Column:
+    """Remove leading and trailing white space, Unicode white space included (such as
+    the ideographic space U+3000 and the no-break space), which ``trim`` leaves."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+
+
 def _trimmed_items(c: Column) -> Column:
-    items = F.transform(F.split(c, ","), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
+    items = F.transform(F.split(c, ","), trim_space)
     return F.filter(items, lambda x: x != "")
 
 

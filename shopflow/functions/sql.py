@@ -25,14 +25,14 @@ RETURN timestampdiff(SECOND,
 """
 
 
-def _mean_skip_nulls(values: pd.Series) -> float:
-    kept = values.dropna()
-    return float(kept.mean()) if len(kept) else None
-
-
 def mean_skip_nulls():
-    """The grouped-aggregate pandas UDF (built on call: a UDF needs a running session)."""
-    return F.pandas_udf(_mean_skip_nulls, "double")
+    """The grouped-aggregate pandas UDF (built on call: a UDF needs a running session;
+    defined inside so it travels to the Python workers by value)."""
+    def mean(values: pd.Series) -> float:
+        kept = values.dropna()
+        return float(kept.mean()) if len(kept) else None
+
+    return F.pandas_udf(mean, "double")
 
 
 def register(spark: SparkSession) -> None:

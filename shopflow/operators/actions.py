@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions.columns import id_list, null_sentinel, parse_local_time
+from shopflow.functions.columns import id_list, null_sentinel, parse_local_time, trim_space
 
 DateLike = str | _dt.date | None
 
@@ -86,7 +86,7 @@ def quarantine_actions(raw: DataFrame) -> DataFrame:
     bad = raw.select("action_id", "session_id", "date", "action_time") \
         .where(parse_local_time("action_time").isNull())
     reason = F.when(F.col("action_time").isNull() |
-                    (F.regexp_replace("action_time", r"(?U)^\s+|\s+$", "") == ""),
+                    (trim_space("action_time") == ""),
                     F.lit("missing")).otherwise(F.lit("unparseable"))
     return distinct_actions(bad).select("action_id", "session_id", "date", "action_time",
                                         reason.alias("reason"))

@@ -222,7 +222,7 @@ from shopflow.plans.sessions import SESSION_FILTER_SQL  # noqa: E402
 
 def _ids_sql(col: str) -> str:
     trimmed = (f"list_filter(list_transform(string_split({col}, ','), "
-               r"lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')), lambda x: x <> '')")
+               r"lambda x: regexp_replace(x, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')), lambda x: x <> '')")
     return (f"list_distinct(list_filter(list_transform({trimmed}, "
             f"lambda x: TRY_CAST(x AS BIGINT)), lambda x: x IS NOT NULL))")
 

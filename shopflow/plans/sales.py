@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.functions.columns import parse_loose_date
+from shopflow.functions.columns import parse_loose_date, trim_space
 from shopflow.operators import ranking
 from shopflow.sources.tables import read_table
 
@@ -31,7 +31,7 @@ def sales_lines_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed order lines with their header's date and store, flagged when headerless."""
     headers = distinct_headers(spark, tables_dir).select(
         "ordernumber", parse_loose_date("dateid").alias("order_date"),
-        F.upper(F.trim("locationid")).alias("locationid"), F.lit(True).alias("has_header"))
+        F.upper(trim_space("locationid")).alias("locationid"), F.lit(True).alias("has_header"))
     lines = distinct_lines(spark, tables_dir)
     joined = lines.join(headers, "ordernumber", "left")
     return joined.select("ordernumber", "rownum", "itemid", "number",
@@ -139,6 +139,9 @@ def _date_sql(col: str) -> str:
             f"THEN CAST(try_strptime({col}, '%Y-%m-%d') AS DATE) END")
 
 
+# Leading or trailing white space, Unicode spaces included (RE2 syntax).
+_TRIM_PATTERN = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+
 _DATED_LINES_SQL = f"""
 WITH h AS (SELECT DISTINCT * FROM tbstock), l AS (SELECT DISTINCT * FROM tbstockdetail),
 d AS (SELECT {_date_sql("dateid")} AS order_date, theyear FROM tbdate),
@@ -189,7 +192,7 @@ SALES_LINES_CONFORM_SQL = f"""
 WITH h AS (SELECT DISTINCT * FROM tbstock), l AS (SELECT DISTINCT * FROM tbstockdetail)
 SELECT l.ordernumber, l.rownum, l.itemid, l.number, CAST(l.price AS DECIMAL(18,2)) AS price,
        CAST(l.amount AS DECIMAL(18,2)) AS amount, {_date_sql("h.dateid")} AS order_date,
-       upper(trim(h.locationid)) AS locationid, h.ordernumber IS NOT NULL AS has_header
+       upper(regexp_replace(h.locationid, '{_TRIM_PATTERN}', '', 'g')) AS locationid, h.ordernumber IS NOT NULL AS has_header
 FROM l LEFT JOIN h USING (ordernumber)
 """
 
