@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shopflow.functions.columns import product_status as decode_status
 from shopflow.functions.columns import status_label, text_items
 from shopflow.operators import actions as act
+from shopflow.operators.joins import broadcast_if_small
 from shopflow.operators import ranking
 from shopflow.operators import sequence as seq
 from shopflow.operators import sessions as ses
@@ -161,9 +162,9 @@ def area_top_products(spark: SparkSession, tables_dir: str, n: int = 3, start_da
     raw = read_table(spark, tables_dir, "user_visit_action") \
         .where(F.col("click_product_id") != -1)
     clicks = act.readable_actions(raw, ["city_id", "click_product_id"], start_date, end_date)
-    # The city table is a fixed dimension (one row per city): broadcast.
-    cities = F.broadcast(read_table(spark, tables_dir, "city_info")
-                         .select("city_id", "city_name", "area"))
+    # The city table is a dimension (one row per city): broadcast after a size check.
+    cities = broadcast_if_small(read_table(spark, tables_dir, "city_info")
+                                .select("city_id", "city_name", "area"))
     located = clicks.join(cities, "city_id")
     counts = located.groupBy("area", F.col("click_product_id").alias("product_id")).agg(
         F.count(F.lit(1)).alias("click_count"),
@@ -199,7 +200,7 @@ def area_category_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "user_visit_action").where(F.col("click_category_id") != -1)
     clicks = act.readable_actions(raw, ["city_id", "click_category_id"])
     city = read_table(spark, tables_dir, "city_info").select("city_id", "area")
-    counts = clicks.join(F.broadcast(city), "city_id") \
+    counts = clicks.join(broadcast_if_small(city), "city_id") \
         .groupBy("area", F.col("click_category_id").alias("category_id")) \
         .agg(F.count(F.lit(1)).alias("click_count"))
     categories = clicks.select(F.col("click_category_id").alias("category_id")).distinct()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.columns import parse_loose_date, trim_space
 from shopflow.operators import ranking
+from shopflow.operators.joins import broadcast_if_small
 from shopflow.sources.tables import read_table
 
 MONEY = "decimal(18,2)"
@@ -49,8 +50,8 @@ def dated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines with their header joined and the calendar year of the order date.
 
     Lines without a header, with an unreadable date or on a day missing from the
-    calendar drop out. The calendar has one row per day, a bounded table, so it is
-    broadcast.
+    calendar drop out. The calendar has one row per day; it is broadcast after a size
+    check.
     """
     headers = distinct_headers(spark, tables_dir).select(
         "ordernumber", parse_loose_date("dateid").alias("order_date")) \
@@ -58,7 +59,7 @@ def dated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     calendar = read_table(spark, tables_dir, "tbdate").select(
         parse_loose_date("dateid").alias("order_date"), "theyear")
     lines = distinct_lines(spark, tables_dir)
-    return lines.join(headers, "ordernumber").join(F.broadcast(calendar), "order_date") \
+    return lines.join(headers, "ordernumber").join(broadcast_if_small(calendar), "order_date") \
         .select("ordernumber", "rownum", "itemid", "number", money("amount").alias("amount"),
                 "theyear")
 

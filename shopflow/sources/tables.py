@@ -65,3 +65,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(tables_dir, name))
+
+
+def register_views(spark: SparkSession, tables_dir: str, names=None, global_views: bool = False):
+    """Register the folder's tables as temporary views, for queries in Spark SQL.
+
+    ``spark.sql("SELECT ... WHERE age > :min_age", args={"min_age": 19})`` then runs on
+    them with named parameters. ``global_views`` registers them in ``global_temp``,
+    visible to every session of the application.
+    """
+    registered = []
+    for name in names or SCHEMAS:
+        if not os.path.exists(table_path(tables_dir, name)) and "://" not in tables_dir:
+            continue
+        df = read_table(spark, tables_dir, name)
+        if global_views:
+            df.createOrReplaceGlobalTempView(name)
+        else:
+            df.createOrReplaceTempView(name)
+        registered.append(name)
+    return registered

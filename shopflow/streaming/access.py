@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.operators.joins import broadcast_if_small
 from shopflow.sources.tables import read_table
 from shopflow.streaming.feeds import stream_table
 
@@ -26,7 +27,8 @@ def drop_blacklisted(lines: DataFrame, blacklist: DataFrame) -> DataFrame:
     A stream-static anti join: the blocked names are a static table, joined to each
     micro-batch; a NULL name matches nothing and is kept.
     """
-    blocked = blacklist.where(F.col("blocked")).select(F.col("name").alias("_name")).distinct()
+    blocked = broadcast_if_small(
+        blacklist.where(F.col("blocked")).select(F.col("name").alias("_name")).distinct())
     named = lines.withColumn("_name", visitor_name())
     return named.join(blocked, "_name", "left_anti").drop("_name")
 

@@ -79,3 +79,11 @@ def test_catalog_table_round_trip(spark, sf001):
     files.save_catalog_table(read_table(spark, sf001, "city_info"), name, ["area"])
     files.save_catalog_table(read_table(spark, sf001, "city_info"), name, ["area"])
     assert spark.table(name).count() == read_table(spark, sf001, "city_info").count()
+
+
+def test_views_and_parameterised_sql(spark, sf001):
+    from shopflow.sources.tables import register_views
+    assert "user_info" in register_views(spark, sf001)
+    n = spark.sql("SELECT count(*) AS n FROM user_info WHERE age > :min_age",
+                  args={"min_age": 19}).first().n
+    assert n == spark.read.parquet(os.path.join(sf001, "user_info.parquet")).where("age > 19").count()
