@@ -120,3 +120,19 @@ def test_ad_stream_equals_batch_in_any_batching(spark, scratch):
         cols = batch.columns
         assert as_counter(streamed, cols) == as_counter(batch, cols), name
     assert ads.read_output(spark, work, "clicks").count() == len(rows) - 1
+
+
+def test_ad_ingest_resumes_without_loss_or_repeats(spark, sf001, scratch):
+    src = os.path.join(scratch, "src")
+    feed = read_table(spark, sf001, "ad_click_log")
+    parts = feed_slices(feed, "arrival_time", 3)
+    work = os.path.join(scratch, "work")
+    for part in parts:
+        append_slice(part, os.path.join(src, "ad_click_log.parquet"))
+        ads.run_pipeline(spark, src, work, outputs=("user_daily_clicks",))
+    clicks = ads.read_output(spark, work, "clicks")
+    assert clicks.count() == feed.distinct().count()
+    batch = ad_jobs.ad_user_daily_clicks(spark, sf001)
+    streamed = ads.read_output(spark, work, "user_daily_clicks")
+    cols = batch.columns
+    assert as_counter(streamed, cols) == as_counter(batch, cols)
