@@ -265,7 +265,9 @@ def record_field(record: Column | str, key: str) -> Column:
 
 def unpack_records(records: DataFrame, column: str = "record") -> DataFrame:
     """Typed columns from packed records; keywords and categories split on ','."""
-    get = lambda k: record_field(column, k)
+    def get(key: str) -> Column:
+        return record_field(column, key)
+
     cats = F.transform(F.split(get("clickCategoryIds"), ","), lambda x: x.cast("bigint"))
     return records.select(
         get("sessionid").alias("session_id"),

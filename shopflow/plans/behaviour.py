@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from shopflow.functions.columns import product_status as decode_status
 from shopflow.functions.columns import status_label, text_items
 from shopflow.operators import actions as act
-from shopflow.operators.joins import broadcast_if_small
 from shopflow.operators import ranking
 from shopflow.operators import sequence as seq
 from shopflow.operators import sessions as ses
-from shopflow.plans.sessions import ROLLUP_COLUMNS, SHAPE_COLUMNS, kept_sessions
+from shopflow.operators.joins import broadcast_if_small
+from shopflow.plans.actions import READABLE_ACTIONS_SQL
+from shopflow.plans.sessions import ROLLUP_COLUMNS, SESSION_FILTER_SQL, SHAPE_COLUMNS, kept_sessions
 from shopflow.sources.tables import read_table
 
 _INT = "S" + "9" * 19
@@ -189,7 +190,10 @@ def category_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(kind == "click").alias("click_count"),
         F.count_if(kind == "order").alias("order_count"),
         F.count_if(kind == "pay").alias("pay_count"))
-    rate = lambda a, b: F.try_divide(F.col(a).cast("double"), F.nullif(F.col(b), F.lit(0)))
+
+    def rate(a: str, b: str) -> F.Column:
+        return F.try_divide(F.col(a).cast("double"), F.nullif(F.col(b), F.lit(0)))
+
     return counts.select("category_id", "click_count", "order_count", "pay_count",
                          rate("order_count", "click_count").alias("order_rate"),
                          rate("pay_count", "order_count").alias("pay_rate"))
@@ -217,9 +221,6 @@ def area_category_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) over the raw tables registered as views under their
 # names. Tests compare the jobs above with them.
 
-from shopflow.plans.actions import READABLE_ACTIONS_SQL  # noqa: E402
-from shopflow.plans.sessions import SESSION_FILTER_SQL  # noqa: E402
-
 
 def _ids_sql(col: str) -> str:
     trimmed = (f"list_filter(list_transform(string_split({col}, ','), "

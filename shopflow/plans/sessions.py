@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shopflow.operators import actions as act
 from shopflow.operators import sequence as seq
 from shopflow.operators import sessions as ses
+from shopflow.plans.actions import READABLE_ACTIONS_SQL
 from shopflow.sources.tables import read_table
 
 ROLLUP_COLUMNS = ["session_id", "user_id", "search_keyword", "click_category_id"]
@@ -230,8 +231,6 @@ def approx_visit_length_quantiles(spark: SparkSession, tables_dir: str,
 # Reference SQL (DuckDB dialect) over the raw tables registered as views under their
 # names. Tests compare the jobs above with them.
 
-from shopflow.plans.actions import READABLE_ACTIONS_SQL  # noqa: E402
-
 SESSIONS_SQL = f"""
 SELECT session_id, user_id, min(action_time) AS start_time, max(action_time) AS end_time,
        CAST(date_diff('second', min(action_time), max(action_time)) AS BIGINT) AS visit_length,

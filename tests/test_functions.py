@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from shopflow.functions import columns as C
 from shopflow.functions import sql as sqlf

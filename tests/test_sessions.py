@@ -81,7 +81,10 @@ def test_enrich_inner_and_left(spark):
 
 def test_filter_rules(spark):
     enriched = ses.enrich_sessions(rollup(spark), users_df(spark), "left")
-    ids = lambda **p: sorted(r.session_id for r in ses.filter_sessions(enriched, **p).collect())
+
+    def ids(**p):
+        return sorted(r.session_id for r in ses.filter_sessions(enriched, **p).collect())
+
     assert ids(start_age=20, end_age=50) == ["a"]           # NULL age fails
     assert ids(start_age=20, end_age=None) == ["a", "b", "c"]  # one bound alone: no test
     assert ids(start_age=None, end_age=None, professionals=[]) == ["a", "b", "c"]
