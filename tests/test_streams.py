@@ -113,9 +113,14 @@ def test_ad_stream_equals_batch_in_any_batching(spark, scratch):
     ads.run_pipeline(spark, src, work, threshold=10, max_files_per_trigger=1)
     df.write.parquet(os.path.join(scratch, "batch", "ad_click_log.parquet"))
     batch_dir = os.path.join(scratch, "batch")
+    accepted = ad_jobs.accepted_of(spark, batch_dir).select("user_id", "timestamp", "adid",
+                                                            "arrival_time", "province", "city")
     for name, batch in [("blacklist", ad_jobs.ad_dynamic_blacklist(spark, batch_dir)),
                         ("city_traffic", ad_jobs.ad_city_traffic(spark, batch_dir)),
-                        ("province_top", ad_jobs.ad_province_top(spark, batch_dir))]:
+                        ("province_top", ad_jobs.ad_province_top(spark, batch_dir)),
+                        ("last_hour", ad_jobs.ad_last_hour(spark, batch_dir)),
+                        ("user_daily_clicks", ad_jobs.ad_user_daily_clicks(spark, batch_dir)),
+                        ("accepted", accepted)]:
         streamed = ads.read_output(spark, work, name)
         cols = batch.columns
         assert as_counter(streamed, cols) == as_counter(batch, cols), name
