@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampNTZType)
 
@@ -55,12 +56,27 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 
+# A ``tables_dir`` of the form ``catalog:<database>`` reads catalog tables instead of files.
+CATALOG_PREFIX = "catalog:"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table of the folder with its declared schema (Parquet)."""
+    """Read one input table with its declared schema.
+
+    ``tables_dir`` is a folder of ``<name>.parquet`` files or folders, or
+    ``catalog:<database>`` for catalog tables of those names (for example the action log
+    saved partitioned by ``date``, whose date filters then prune partitions).
+    """
+    if tables_dir.startswith(CATALOG_PREFIX):
+        database = tables_dir[len(CATALOG_PREFIX):]
+        table = spark.table(f"{database}.{name}" if database else name)
+        if name in SCHEMAS:
+            table = table.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
+        return table
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
@@ -76,7 +92,8 @@ def register_views(spark: SparkSession, tables_dir: str, names=None, global_view
     """
     registered = []
     for name in names or SCHEMAS:
-        if not os.path.exists(table_path(tables_dir, name)) and "://" not in tables_dir:
+        local = "://" not in tables_dir and not tables_dir.startswith(CATALOG_PREFIX)
+        if local and not os.path.exists(table_path(tables_dir, name)):
             continue
         df = read_table(spark, tables_dir, name)
         if global_views:

@@ -87,3 +87,17 @@ def test_views_and_parameterised_sql(spark, sf001):
     n = spark.sql("SELECT count(*) AS n FROM user_info WHERE age > :min_age",
                   args={"min_age": 19}).first().n
     assert n == spark.read.parquet(os.path.join(sf001, "user_info.parquet")).where("age > 19").count()
+
+
+def test_jobs_read_catalog_tables_with_partition_pruning(spark, sf001):
+    db = f"shop_{uuid.uuid4().hex[:6]}"
+    spark.sql(f"CREATE DATABASE {db}")
+    files.save_catalog_table(read_table(spark, sf001, "user_visit_action"),
+                             f"{db}.user_visit_action", ["date"])
+    files.save_catalog_table(read_table(spark, sf001, "user_info"), f"{db}.user_info")
+    params = dict(task_id="t", start_date="2026-03-02", end_date="2026-03-04")
+    from_catalog = sessions.session_ratio_report(spark, f"catalog:{db}", **params)
+    from_files = sessions.session_ratio_report(spark, sf001, **params)
+    assert from_catalog.collect() == from_files.collect()
+    plan = from_catalog._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
