@@ -85,3 +85,14 @@ def kafka_values(spark: SparkSession, servers: str, topic: str,
         .option("subscribe", topic).option("startingOffsets", starting_offsets).load()
     return raw.select(F.col("timestamp").cast("timestamp_ntz").alias("arrival_time"),
                       F.col("value").cast("string").alias("value"))
+
+
+def console_preview(df: DataFrame, rows: int = 20, output_mode: str = "append",
+                    checkpoint: str | None = None):
+    """Print the first ``rows`` rows of every micro-batch (a console sink); returns the
+    running query. For inspection only: the console sink keeps no results."""
+    writer = df.writeStream.format("console").option("numRows", int(rows)) \
+        .option("truncate", False).outputMode(output_mode)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()

@@ -141,3 +141,12 @@ def test_ad_ingest_resumes_without_loss_or_repeats(spark, sf001, scratch):
     streamed = ads.read_output(spark, work, "user_daily_clicks")
     cols = batch.columns
     assert as_counter(streamed, cols) == as_counter(batch, cols)
+
+
+def test_console_preview_runs(spark, sf001, scratch):
+    from shopflow.streaming.feeds import console_preview
+    lines = stream_table(spark, sf001, "access_log")
+    q = console_preview(lines, rows=3, checkpoint=os.path.join(scratch, "ck"))
+    q.processAllAvailable()
+    q.stop()
+    assert q.lastProgress is not None
