@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.columns import (STEP_BUCKETS, VISIT_BUCKETS, ZERO_VISIT_LABEL,
                                         bucket_label, edges, in_range, share)
-from shopflow.operators.joins import broadcast_if_small
 
 SESSION_KEY = ["session_id", "user_id"]
 PROFILE_COLUMNS = ["age", "professional", "city", "sex"]
@@ -220,7 +219,9 @@ def stratified_sample(sessions: DataFrame, quotas: DataFrame, seed: int = 0,
 
     Within a stratum sessions are ordered by a seeded 64-bit hash of their key (ties by
     the key itself), so the same seed gives the same sample. The quota table has at
-    most 24 rows per day of the range and is broadcast after a size check. The literal bound ``rank <= total`` lets
+    most 24 rows per day of the range; it is a plain join, which adaptive execution
+    turns into a broadcast from the measured size (counting it up front would compute
+    the kept sessions twice). The literal bound ``rank <= total`` lets
     Spark cut each stratum to ``total`` rows in every task before the shuffle, so a
     crowded hour does not move whole.
     """
@@ -231,8 +232,7 @@ def stratified_sample(sessions: DataFrame, quotas: DataFrame, seed: int = 0,
         F.xxhash64(F.lit(int(seed)), "session_id", "user_id"), "session_id", "user_id")
     ranked = keyed.withColumn("pick", F.row_number().over(order)) \
         .where(F.col("pick") <= int(total))
-    chosen = ranked.join(broadcast_if_small(quotas.select("day", "hour", "quota")),
-                         ["day", "hour"]) \
+    chosen = ranked.join(quotas.select("day", "hour", "quota"), ["day", "hour"]) \
         .where(F.col("pick") <= F.col("quota"))
     return chosen.select(*SESSION_KEY, "day", "hour", "start_time", "visit_length",
                          "step_length")
