@@ -35,7 +35,7 @@ def _session_zone_is_fixed() -> bool:
     spark = SparkSession.getActiveSession()
     if spark is None:
         return False
-    return bool(_FIXED_OFFSET_ZONES.match(spark.conf.get("spark.sql.session.timeZone", "")))
+    return bool(_FIXED_OFFSET_ZONES.match(spark.conf.get("spark.sql.session.timeZone") or ""))
 
 
 def parse_local_time(c: ColumnOrName) -> Column:

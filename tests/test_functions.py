@@ -108,3 +108,12 @@ def test_add_time_keys(spark):
     row = add_time_keys(df).first()
     assert (row.day_text, row.day_key, row.minute_key, row.date_hour, row.hour_of_day) == \
         ("2026-03-01", "20260301", "202603010705", "2026-03-01_07", 7)
+
+
+def test_parse_local_time_with_default_session_zone(spark):
+    spark.conf.unset("spark.sql.session.timeZone")
+    try:
+        got = one_col(spark, ["2026-03-01 7:05:09"]).select(C.parse_local_time("v")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == dt.datetime(2026, 3, 1, 7, 5, 9)
