@@ -187,3 +187,14 @@ def epoch_millis_to_utc_ntz(c: ColumnOrName) -> Column:
 def utc_date_of_millis(c: ColumnOrName) -> Column:
     """UTC calendar date of an epoch-millisecond instant, independent of the session zone."""
     return F.date_from_unix_date(F.floor(_col(c) / 86_400_000).cast("int"))
+
+
+def approx_distinct(c: ColumnOrName, lg_k: int = 14) -> Column:
+    """Estimated number of distinct values, from an HLL sketch (Apache DataSketches).
+
+    Sketches merge across tasks, so only one sketch per group and task is shuffled.
+    Up to a few hundred values the sketch keeps the hashed values themselves and the
+    count is exact but for 26-bit hash collisions; beyond, its relative standard error
+    is about ``1.04 / sqrt(2**lg_k)``.
+    """
+    return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(_col(c), int(lg_k)))).cast("bigint")
