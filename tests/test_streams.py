@@ -150,3 +150,16 @@ def test_console_preview_runs(spark, sf001, scratch):
     q.processAllAvailable()
     q.stop()
     assert q.lastProgress is not None
+
+
+def test_stateful_running_counts_equal_batch(spark, sf001, scratch):
+    feed = os.path.join(scratch, "feed")
+    replay_files(read_table(spark, sf001, "socket_lines"), "arrival_time",
+                 os.path.join(feed, "socket_lines.parquet"), 3)
+    lines = stream_table(spark, feed, "socket_lines", max_files_per_trigger=1)
+    work = os.path.join(scratch, "work")
+    words.run_changelog(words.stateful_running_counts(lines), os.path.join(work, "c"),
+                        os.path.join(work, "ck"))
+    got = words.latest_counts(spark, os.path.join(work, "c"), ["word"])
+    expected = word_jobs.word_count(spark, sf001)
+    assert as_counter(got, ["word", "count"]) == as_counter(expected, ["word", "count"])
