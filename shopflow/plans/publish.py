@@ -74,3 +74,34 @@ def publish_sales_lines(spark: SparkSession, tables_dir: str, lines_path: str,
     lines = sales.sales_lines_conform(spark, tables_dir)
     files.write_table(lines, lines_path)
     files.write_table(spark.read.parquet(lines_path).where(~F.col("has_header")), orphans_path)
+
+
+def publish_bucketed_actions(spark: SparkSession, tables_dir: str, table: str,
+                             buckets: int = 64) -> None:
+    """Save the conformed action table as a catalog table partitioned by filed date and
+    bucketed by session_id (sorted by session, user and time within buckets).
+
+    Session jobs that read it (``sessions_from_table``) skip the de-duplication, and
+    their per-session aggregates need no shuffle: the bucketing already clusters each
+    session's rows. Rerunning replaces the table.
+    """
+    actions.action_log_conform(spark, tables_dir).write.mode("overwrite").format("parquet") \
+        .partitionBy("date").bucketBy(int(buckets), "session_id") \
+        .sortBy("session_id", "user_id", "action_time").saveAsTable(table)
+
+
+def sessions_from_table(spark: SparkSession, table: str, start_date=None,
+                        end_date=None) -> DataFrame:
+    """Session roll-up over a table saved by :func:`publish_bucketed_actions`.
+
+    The conformed table already holds NULL for empty keywords and for the -1 click
+    sentinel, which the roll-up ignores like the raw values.
+    """
+    from shopflow.operators import sessions as ses
+    rows = spark.table(table)
+    if start_date:
+        rows = rows.where(F.col("date") >= F.lit(start_date).cast("date"))
+    if end_date:
+        rows = rows.where(F.col("date") <= F.lit(end_date).cast("date"))
+    return ses.rollup_sessions(rows.select("session_id", "user_id", "action_time",
+                                           "search_keyword", "click_category_id"))

@@ -101,3 +101,15 @@ def test_jobs_read_catalog_tables_with_partition_pruning(spark, sf001):
     assert from_catalog.collect() == from_files.collect()
     plan = from_catalog._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan
+
+
+def test_bucketed_action_table_needs_no_shuffle_for_sessions(spark, sf001):
+    table = f"actions_{uuid.uuid4().hex[:6]}"
+    publish.publish_bucketed_actions(spark, sf001, table, buckets=8)
+    from_table = publish.sessions_from_table(spark, table)
+    from_raw = sessions.session_rollup(spark, sf001)
+    cols = from_raw.columns
+    assert sorted(map(tuple, from_table.select(*cols).collect())) == \
+        sorted(map(tuple, from_raw.collect()))
+    plan = from_table._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("Initial Plan")[0]
