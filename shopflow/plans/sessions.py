@@ -96,13 +96,24 @@ def task_id_for(params: dict) -> str:
 def session_ratio_report(spark: SparkSession, tables_dir: str, task_id: str | None = None,
                          start_date=None, end_date=None, start_age=20, end_age=50,
                          professionals=None, cities=None, sex=None, keywords=None,
-                         category_ids=None) -> DataFrame:
-    """The task report: share of kept sessions in each duration and depth bucket."""
+                         category_ids=None, actions_table: str | None = None) -> DataFrame:
+    """The task report: share of kept sessions in each duration and depth bucket.
+
+    ``actions_table`` names a conformed action table saved bucketed by session
+    (``publish.publish_bucketed_actions``); sessions are then rolled up from it without
+    de-duplication or shuffle, and only the user table comes from ``tables_dir``.
+    """
     filters = dict(start_age=start_age, end_age=end_age, professionals=professionals,
                    cities=cities, sex=sex, keywords=keywords, category_ids=category_ids)
     if task_id is None:
         task_id = task_id_for(dict(start_date=start_date, end_date=end_date, **filters))
-    kept = kept_sessions(spark, tables_dir, start_date, end_date, **filters)
+    if actions_table:
+        from shopflow.plans.publish import sessions_from_table
+        users = read_table(spark, tables_dir, "user_info")
+        sessions = sessions_from_table(spark, actions_table, start_date, end_date)
+        kept = ses.filter_sessions(ses.enrich_sessions(sessions, users), **filters)
+    else:
+        kept = kept_sessions(spark, tables_dir, start_date, end_date, **filters)
     return ses.ratio_report(kept, task_id, "upper")
 
 

@@ -113,3 +113,13 @@ def test_bucketed_action_table_needs_no_shuffle_for_sessions(spark, sf001):
         sorted(map(tuple, from_raw.collect()))
     plan = from_table._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan.split("Initial Plan")[0]
+
+
+def test_report_from_bucketed_table_equals_report_from_files(spark, sf001):
+    table = f"actions_{uuid.uuid4().hex[:6]}"
+    publish.publish_bucketed_actions(spark, sf001, table, buckets=8)
+    params = dict(task_id="t", start_date="2026-03-03", end_date="2026-03-20", start_age=25,
+                  end_age=45)
+    a = sessions.session_ratio_report(spark, sf001, actions_table=table, **params).collect()
+    b = sessions.session_ratio_report(spark, sf001, **params).collect()
+    assert a == b
