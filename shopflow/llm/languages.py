@@ -20,8 +20,9 @@ from shopflow.llm.text import text_slices
 from shopflow.llm.toxicity import held_out
 
 DIMENSIONS = 1024
-TRAINING_DOCUMENTS = 3000
-"""At most so many documents of each language are learned from."""
+TRAINING_DOCUMENTS = 1000
+"""At most so many documents of each language are learned from. Up to 1000, Spark drops the rest
+before the shuffle, so a common language does not gather in one task."""
 
 UNKNOWN = "und"
 PREDICTION = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])
