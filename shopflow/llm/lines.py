@@ -1,6 +1,6 @@
 """Delete passages that an earlier document, or the same one, already has.
 
-Texts are cut into lines, and these again after the punctuation that ends or parts a sentence.
+Texts are cut into lines, and these again after the punctuation that ends a sentence.
 Three neighbouring lines make a hash, and of any two such hashes in a row the smaller one is kept
 as a fingerprint, so that a repeated run of four lines always shares one. A fingerprint leads to
 the place where it first occurred; from there the match is extended both ways.
@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.storage import stored
+from shopflow.operators.joins import broadcast_if_small
 
-LINE_END = r"(?<=[\n.,;:!?])"
+LINE_END = r"(?<=[\n.!?])"
 LONG_LINE = 80
 """A line of so many characters is a fingerprint by itself."""
 
@@ -38,19 +39,23 @@ def _fingerprint(first: int) -> Column:
 
 
 def _fingerprints(lines: DataFrame) -> DataFrame:
-    """The selected fingerprints of each document: ``mark``, at line ``place``."""
+    """The selected fingerprints of each document: ``mark``, in document ``doc_id`` at ``place``.
+
+    ``place`` is the number of the line, with bits of the text's hash above it, which tell apart the
+    texts of a repeated doc_id.
+    """
     n = F.size("lines")
-    nothing = F.slice("lines", 1, 0)
-    beside = lines.select("doc_id", "text_hash",
-                          F.concat(F.array_insert(nothing, 1, F.lit(None)), "lines").alias("line0"),
+    beside = lines.select("doc_id", "text_key",
+                          F.concat(F.array_insert(F.slice("lines", 1, 0), 1, F.lit(None)), "lines").alias("line0"),
                           F.col("lines").alias("line1"),
                           *[F.slice("lines", k, n).alias(f"line{k}") for k in (2, 3, 4)])
-    rows = beside.select("doc_id", "text_hash",
-                         F.posexplode(F.arrays_zip(*[f"line{k}" for k in range(5)])).alias("place", "around"))
+    rows = beside.select("doc_id", "text_key",
+                         F.posexplode(F.arrays_zip(*[f"line{k}" for k in range(5)])).alias("line", "around"))
     before, here, after = (_fingerprint(k) for k in range(3))
     least = (F.col("around.line1.size") >= LONG_LINE) | before.isNull() | after.isNull() \
         | (here <= after) | (here < before)
-    return rows.select("doc_id", "text_hash", "place", F.when(least, here).alias("mark")).where("mark is not null")
+    return rows.select(F.when(least, here).alias("mark"), "doc_id",
+                       (F.col("text_key") + F.col("line")).alias("place")).where("mark is not null")
 
 
 def _equal_runs() -> Column:
@@ -78,26 +83,40 @@ def _equal_runs() -> Column:
     return F.aggregate(F.sequence(zero, F.size("lines")), start, step, lambda state: state["runs"])
 
 
+def _text_key(text: str) -> Column:
+    """31 bits of a text's hash, above 32 bits that are free for the number of a line."""
+    return F.shiftleft(F.xxhash64(text).bitwiseAND(F.lit(0x7FFFFFFF)), 32)
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Runs of lines that occurred before: ``doc_id``, ``text_hash`` and ``runs`` of positions."""
-    key = ["doc_id", "text_hash"]
+    """Runs of lines that occurred before: ``doc_id``, ``text_key`` and ``runs`` of positions."""
+    key = ["doc_id", "text_key"]
     hashed = F.transform(_lines("text"), lambda line: F.struct(
         F.xxhash64(F.trim(line)).alias("hash"), F.length(line).alias("size")))
     lines = stored(docs.where("text is not null")
-                   .select("doc_id", F.xxhash64("text").alias("text_hash"), hashed.alias("lines")), "lines")
+                   .select("doc_id", _text_key("text").alias("text_key"), hashed.alias("lines")), "lines")
     marks = _fingerprints(lines)
-    at = F.struct(*key, "place")
-    first = marks.groupBy("mark").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    matches = marks.join(first.select("mark", "first"), "mark").where(at != F.col("first")) \
-        .select(*key, F.col("first.doc_id").alias("source_id"), F.col("first.text_hash").alias("source_hash"),
-                (F.col("first.place") - F.col("place")).alias("shift")).distinct()
-    whole = lines.dropDuplicates(key)
-    source = whole.select(F.col("doc_id").alias("s_id"), F.col("text_hash").alias("s_hash"),
+    first = marks.groupBy("mark").agg(F.min(F.struct("doc_id", "place")).alias("first"),
+                                      F.count(F.lit(1)).alias("n")).where("n > 1")
+    line = F.lit(0xFFFFFFFF)
+    matches = marks.join(first.select("mark", "first"), "mark") \
+        .where(F.struct("doc_id", "place") != F.col("first")) \
+        .select("doc_id", (F.col("place") - F.col("place").bitwiseAND(line)).alias("text_key"),
+                F.col("first.doc_id").alias("source_id"),
+                (F.col("first.place") - F.col("first.place").bitwiseAND(line)).alias("source_key"),
+                (F.col("first.place").bitwiseAND(line) - F.col("place").bitwiseAND(line)).cast("int").alias("shift"))
+    matches = stored(matches.distinct(), "line-matches")
+    wanted = matches.select(*key).union(matches.select("source_id", "source_key")).distinct() \
+        .select(F.col("doc_id").alias("w_id"), F.col("text_key").alias("w_key"))
+    whole = lines.join(wanted, (F.col("text_key") == F.col("w_key")) & F.col("doc_id").eqNullSafe(F.col("w_id"))) \
+        .select(*key, "lines")
+    whole = stored(whole.dropDuplicates(key), "matched-lines")
+    own = whole.select(F.col("doc_id").alias("o_id"), F.col("text_key").alias("o_key"), "lines")
+    source = whole.select(F.col("doc_id").alias("s_id"), F.col("text_key").alias("s_key"),
                           F.col("lines").alias("source"))
-    own = whole.select(F.col("doc_id").alias("o_id"), F.col("text_hash").alias("o_hash"), "lines")
     return matches \
-        .join(own, (F.col("text_hash") == F.col("o_hash")) & F.col("doc_id").eqNullSafe(F.col("o_id"))) \
-        .join(source, (F.col("source_hash") == F.col("s_hash")) & F.col("source_id").eqNullSafe(F.col("s_id"))) \
+        .join(own, (F.col("text_key") == F.col("o_key")) & F.col("doc_id").eqNullSafe(F.col("o_id"))) \
+        .join(source, (F.col("source_key") == F.col("s_key")) & F.col("source_id").eqNullSafe(F.col("s_id"))) \
         .select(*key, _equal_runs().alias("runs")).where(F.size("runs") > 0) \
         .groupBy(*key).agg(F.flatten(F.collect_set("runs")).alias("runs"))
 
@@ -110,11 +129,11 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     other columns stay too, also where nothing of a text is left. Null texts stay null. Rows
     equal in doc_id and text count as one document, and null comes before any doc_id.
     """
-    runs = repeated_lines(docs)
+    runs = broadcast_if_small(stored(repeated_lines(docs), "line-runs"))
     rows = docs.select(F.struct(*docs.columns).alias("row"))
     kept = F.filter(_lines("row.text"), lambda line, i: ~F.exists(
         "runs", lambda run: (run["first"] <= i) & (i < run["end"])))
     text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(F.array_join(kept, ""))
-    same = (F.xxhash64("row.text") == F.col("text_hash")) & F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
+    same = (_text_key("row.text") == F.col("text_key")) & F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
     return rows.join(runs, same, "left") \
         .select(*[(text if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns])
