@@ -75,12 +75,12 @@ def _trimmed_items(c: Column) -> Column:
 def id_list(c: ColumnOrName) -> Column:
     """Comma list text to ``array<bigint>`` in written order.
 
-    Blanks around items are removed; empty and non-integer items are dropped; repeats
-    stay. NULL stays NULL and an empty string gives an empty array.
+    Blanks around items are removed; empty and non-integer items are dropped, and so are
+    integers beyond 64 bits; repeats stay. NULL stays NULL and an empty string gives an empty array.
     """
     c = _col(c)
     items = F.filter(_trimmed_items(c), lambda x: x.rlike(_INTEGER_ITEM))
-    ids = F.transform(items, lambda x: F.try_to_number(x, F.lit("S" + "9" * 19)).cast("bigint"))
+    ids = F.transform(items, lambda x: F.try_to_number(x, F.lit("S" + "9" * 19)).try_cast("bigint"))
     return F.when(c.isNotNull(), F.filter(ids, lambda x: x.isNotNull()))
 
 
@@ -151,13 +151,24 @@ def edges(convention: str) -> str:
     return convention
 
 
+def whole_json(text: ColumnOrName) -> Column:
+    """``text`` where all of it is one valid JSON value, else NULL.
+
+    A JSON parser stops at the end of the first value and would not see what follows it.
+    So the text is parsed as the first item of an array that ends with a known second item.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    items = F.from_json(F.concat(F.lit("["), _col(text), F.lit(',"~end~"]')), "array<string>", strict)
+    return F.when((F.size(items) == 2) & (F.get(items, 1) == "~end~"), _col(text))
+
+
 def product_status(extend_info: ColumnOrName) -> Column:
     """Operating status from a product's JSON extra information.
 
     0 or 1 when the text is valid JSON whose top-level ``product_status`` holds the
     number or the string 0 or 1; NULL for anything else (broken JSON included).
     """
-    raw = F.try_variant_get(F.try_parse_json(_col(extend_info)), "$.product_status", "string")
+    raw = F.from_json(whole_json(extend_info), "product_status string")["product_status"]
     return F.when(raw.isin("0", "1"), raw.cast("int"))
 
 

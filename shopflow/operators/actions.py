@@ -96,9 +96,11 @@ def add_time_keys(df: DataFrame, ts: str = "action_time") -> DataFrame:
     """Add the time keys reports group by: day text, day key, minute key, date-hour
     text and hour, all derived from one ``timestamp_ntz`` column."""
     t = F.col(ts)
+    text = t.cast("string")  # date_format would go through the session's time zone
+    digits = F.translate(text, "-: ", "")
     return df.select("*",
-                     F.date_format(t, "yyyy-MM-dd").alias("day_text"),
-                     F.date_format(t, "yyyyMMdd").alias("day_key"),
-                     F.date_format(t, "yyyyMMddHHmm").alias("minute_key"),
-                     F.date_format(t, "yyyy-MM-dd_HH").alias("date_hour"),
+                     F.substring(text, 1, 10).alias("day_text"),
+                     F.substring(digits, 1, 8).alias("day_key"),
+                     F.substring(digits, 1, 12).alias("minute_key"),
+                     F.concat_ws("_", F.substring(text, 1, 10), F.substring(text, 12, 2)).alias("date_hour"),
                      F.hour(t).alias("hour_of_day"))

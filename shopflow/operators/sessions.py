@@ -248,7 +248,7 @@ def pack_records(sessions: DataFrame) -> DataFrame:
     values = [F.col("session_id"), F.array_join("search_keywords", ","),
               F.array_join(F.transform("click_category_ids", lambda x: x.cast("string")), ","),
               F.col("visit_length").cast("string"), F.col("step_length").cast("string"),
-              F.date_format("start_time", "yyyy-MM-dd HH:mm:ss")]
+              F.substring(F.col("start_time").cast("string"), 1, 19)]
     fields = [F.concat(F.lit(k + "="), F.coalesce(v, F.lit(""))) for k, v in zip(RECORD_KEYS, values)]
     return sessions.select(*SESSION_KEY, F.concat_ws("|", *fields).alias("record"))
 
@@ -264,15 +264,19 @@ def record_field(record: Column | str, key: str) -> Column:
 
 
 def unpack_records(records: DataFrame, column: str = "record") -> DataFrame:
-    """Typed columns from packed records; keywords and categories split on ','."""
+    """Typed columns from packed records; keywords and categories split on ','.
+
+    A value that does not fit its type is NULL: keywords are written as typed, so one can hold
+    what looks like another field.
+    """
     def get(key: str) -> Column:
         return record_field(column, key)
 
-    cats = F.transform(F.split(get("clickCategoryIds"), ","), lambda x: x.cast("bigint"))
+    cats = F.transform(F.split(get("clickCategoryIds"), ","), lambda x: x.try_cast("bigint"))
     return records.select(
         get("sessionid").alias("session_id"),
         F.split(get("searchKeywords"), ",").alias("search_keywords"),
         cats.alias("click_category_ids"),
-        get("visitLength").cast("bigint").alias("visit_length"),
-        get("stepLength").cast("bigint").alias("step_length"),
-        F.to_timestamp_ntz(get("startTime"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("start_time"))
+        get("visitLength").try_cast("bigint").alias("visit_length"),
+        get("stepLength").try_cast("bigint").alias("step_length"),
+        get("startTime").try_cast("timestamp_ntz").alias("start_time"))

@@ -22,7 +22,7 @@ _INT = "S" + "9" * 19
 
 
 def _distinct_ids(list_col: str) -> F.Column:
-    items = F.transform(text_items(list_col), lambda x: F.try_to_number(x, F.lit(_INT)).cast("bigint"))
+    items = F.transform(text_items(list_col), lambda x: F.try_to_number(x, F.lit(_INT)).try_cast("bigint"))
     return F.array_distinct(F.filter(items, lambda x: x.isNotNull()))
 
 

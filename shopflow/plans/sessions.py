@@ -33,6 +33,9 @@ def sessions_of(spark: SparkSession, tables_dir: str, start_date=None, end_date=
     return ses.rollup_sessions(actions)
 
 
+USER_FILTERS = ("start_age", "end_age", "professionals", "cities", "sex")
+
+
 def kept_sessions(spark: SparkSession, tables_dir: str, start_date=None, end_date=None,
                   how: str = "inner", actions: DataFrame | None = None,
                   with_lists: bool = False, **filters) -> DataFrame:
@@ -155,11 +158,14 @@ def session_hour_share(spark: SparkSession, tables_dir: str, start_date=None,
 
 def session_date_hour_counts(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
     """Sessions starting in each (day, hour); optional task filters, none by default."""
-    if filters:
-        sessions = kept_sessions(spark, tables_dir, **{"start_age": None, "end_age": None,
-                                                       **filters})
-    else:
-        sessions = sessions_of(spark, tables_dir, columns=SHAPE_COLUMNS)
+    filters = {"start_age": None, "end_age": None, **filters}
+    if any(filters.get(name) for name in USER_FILTERS):
+        sessions = kept_sessions(spark, tables_dir, **filters)
+    else:  # sessions of unknown users count too
+        dates = [filters.pop(name, None) for name in ("start_date", "end_date")]
+        lists = filters.get("keywords") or filters.get("category_ids")
+        sessions = ses.filter_sessions(sessions_of(
+            spark, tables_dir, *dates, ROLLUP_COLUMNS if lists else SHAPE_COLUMNS), **filters)
     return ses.date_hour_counts(sessions)
 
 

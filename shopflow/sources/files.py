@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shopflow.functions.columns import whole_json
+
 
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, asked of the path's own Hadoop file system."""
@@ -32,7 +34,7 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | str | N
 
 def read_json_lenient(spark: SparkSession, path: str) -> DataFrame:
     """Each line parsed without a schema: a variant, NULL where the line is not JSON."""
-    return spark.read.text(path).select("value", F.try_parse_json("value").alias("json"))
+    return spark.read.text(path).select("value", F.try_parse_json(whole_json("value")).alias("json"))
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str,

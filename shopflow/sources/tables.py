@@ -77,10 +77,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
         if name in SCHEMAS:
             table = table.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
         return table
-    reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    if name not in SCHEMAS:
+        return spark.read.parquet(path)
+    missing = set(SCHEMAS[name].names) - set(spark.read.parquet(path).columns)
+    if missing:  # Spark would read a declared column that the files lack as NULL
+        raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def register_views(spark: SparkSession, tables_dir: str, names=None, global_views: bool = False):
