@@ -25,7 +25,7 @@ BINS = 128
 BAND_BINS = 4
 """At a similarity of 0.75 a pair misses all 32 bands of 4 bins once in 190,000 times."""
 
-MOST_PAIRS_PER_MEMBER = 4
+ORDER_BUCKETS = 1 << 18
 UNFILLED = np.uint64(0xFFFFFFFFFFFFFFFF)
 SIGNATURE = StructType([StructField("n_shingles", LongType()), StructField("node", LongType()),
                         StructField("bands", ArrayType(LongType()))])
@@ -147,15 +147,85 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
         .select("a", "b")
 
 
-def _links(signed: DataFrame, docs: DataFrame, percent: int) -> DataFrame | None:
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """Number of texts with a shingle in each of ``ORDER_BUCKETS`` hash buckets: a table of fixed
+    size, by which all texts order their shingles alike, rare ones first."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(ORDER_BUCKETS, np.int64)
+        for batch in batches:
+            for part in text_slices(batch.column(0)):
+                buckets = (shingle_sets(part)[0] % np.uint64(ORDER_BUCKETS)).astype(np.int64)
+                total += np.bincount(buckets, minlength=ORDER_BUCKETS)
+        found = np.flatnonzero(total)
+        yield pa.record_batch({"bucket": pa.array(found), "n": pa.array(total[found])})
+
+    rows = texts.select("text").mapInArrow(count, "bucket long, n long") \
+        .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(ORDER_BUCKETS, np.int64)
+    counts[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
+    return counts
+
+
+def _rare_shingles(texts: DataFrame, percent: int):
+    """A column function: the rarest shingles of a text, with their places in its order.
+
+    It gives so many that two texts whose similarity is ``percent`` or more share one of them.
+    """
+    counts = texts.sparkSession.sparkContext.broadcast(_shingle_counts(texts))
+
+    @F.arrow_udf("array<struct<shingle:bigint,place:int>>")
+    def rare(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            parts = []
+            for part in text_slices(batch):
+                shingles, starts = shingle_sets(part)
+                sizes = np.diff(starts)
+                rows = np.repeat(np.arange(len(sizes)), sizes)
+                seen = counts.value[(shingles % np.uint64(ORDER_BUCKETS)).astype(np.int64)]
+                order = np.lexsort((shingles, seen, rows))
+                place = np.arange(len(rows)) - starts[rows]
+                chosen = place < (sizes + (-percent * sizes) // 100 + 1)[rows]
+                found = pa.StructArray.from_arrays(
+                    [pa.array(shingles[order][chosen].view(np.int64)), pa.array(place[chosen], pa.int32())],
+                    names=["shingle", "place"])
+                ends = np.concatenate([[0], np.cumsum(chosen)])[starts]
+                parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found))
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.struct(
+                [("shingle", pa.int64()), ("place", pa.int32())])))
+    return rare
+
+
+def _open_pairs(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a band, lie in different components and can still be similar enough.
+
+    Crowded bands hold many texts around one passage or original that are not similar to each
+    other. So their members meet by their rarest shingles instead, and only where these leave
+    room for enough common ones after them.
+    """
+    mixed = members.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")) \
+        .where("least <> most").select("band")
+    nodes = members.join(mixed, "band").select("node", "size", "component").distinct()
+    nodes = stored(nodes.join(texts, "node"), "open-candidates")
+    keyed = stored(nodes.select("node", "size", "component",
+                                F.inline(_rare_shingles(nodes, percent)("text"))), "rare-shingles")
+    shared = keyed.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")) \
+        .where("least <> most").select("shingle")
+    keyed = keyed.join(shared, "shingle")
+    room = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    return keyed.alias("a").join(keyed.alias("b"), (F.col("a.shingle") == F.col("b.shingle"))
+                                 & (F.col("a.component") < F.col("b.component"))
+                                 & (room * (100 + percent) >= percent * (F.col("a.size") + F.col("b.size")))) \
+        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"),
+                F.col("a.size").alias("size_a"), F.col("b.size").alias("size_b")).distinct()
+
+
+def _links(signed: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Confirmed links between different shingle sets that join all linked ones.
 
-    Members of one band key are candidates for each other. Each turn compares the members of
-    a key with one pivot, the member that shares most keys with others, which tends to be the
-    original of its near copies. Later turns leave out keys whose members already are in one
-    component. A used pivot is done with, so this ends. Once few pairs across components are
-    left for each member, all of them are compared at once. So a large group of near copies
-    costs a few comparisons a member, and no pair that could join two components is skipped.
+    Members of one band key are candidates for each other. First each is compared with one pivot,
+    the member that shares most keys with others, which tends to be the original of its near
+    copies. So a large group of near copies becomes one component with a comparison or two for each
+    member. Then the pairs that could still join two components are compared, all of them.
     """
     nodes = signed.where("n_shingles > 0").groupBy("node") \
         .agg(F.min("row_key").alias("row_key"), F.first("n_shingles").alias("size"),
@@ -168,38 +238,16 @@ def _links(signed: DataFrame, docs: DataFrame, percent: int) -> DataFrame | None
         .join(weights.select("row_key", "node"), "row_key") \
         .groupBy("row_key", "node").agg(F.first("text").alias("text"))
     texts = stored(texts.select("node", "text"), "candidate-texts")
-    members = members.join(weights.select("node", "weight"), "node") \
-        .select("band", "node", "size", "weight", F.col("node").alias("component"))
-    member = F.struct("weight", "node", "size", "component")
-    links = None
-    while True:
-        members = stored(members, "band-members")
-        parts = members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-        mixed = parts.groupBy("band") \
-            .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same")) \
-            .select("band", "n", ((F.col("n") * F.col("n") - F.col("same")) / 2).alias("pairs")) \
-            .where("pairs > 0")
-        mixed = stored(mixed, "mixed-bands")
-        total = mixed.agg(F.sum("n"), F.sum("pairs")).first()
-        if not total[0]:
-            return links
-        members = members.join(mixed.select("band"), "band")
-        last = total[1] <= MOST_PAIRS_PER_MEMBER * total[0]
-        pivots = members.select("band", member.alias("p")) if last \
-            else members.groupBy("band").agg(F.max(member).alias("p"))
-        pairs = members.join(pivots, "band") \
-            .where("component <> p.component and (node > p.node or not {})".format(str(last).lower())) \
-            .where(F.least("size", "p.size") * 100 >= percent * F.greatest("size", "p.size"))
-        pairs = pairs.select(F.col("p.node").alias("a"), F.col("node").alias("b"),
-                             F.col("p.size").alias("size_a"), F.col("size").alias("size_b")).distinct()
-        found = stored(_confirmed(pairs, texts, percent), "confirmed-links")
-        links = found if links is None else links.union(found)
-        if last:
-            return links
-        used = pivots.select("band", F.col("p.node").alias("node"))
-        members = members.drop("component").join(used, ["band", "node"], "left_anti") \
-            .join(connected_components(links), "node", "left") \
-            .select("band", "node", "size", "weight", F.coalesce("component", "node").alias("component"))
+    pivots = members.join(weights.select("node", "weight"), "node") \
+        .groupBy("band").agg(F.max(F.struct("weight", "node", "size")).alias("p"))
+    pairs = members.join(pivots, "band").where("node <> p.node") \
+        .where(F.least("size", "p.size") * 100 >= percent * F.greatest("size", "p.size")) \
+        .select(F.col("p.node").alias("a"), F.col("node").alias("b"),
+                F.col("p.size").alias("size_a"), F.col("size").alias("size_b")).distinct()
+    links = stored(_confirmed(pairs, texts, percent), "confirmed-links")
+    parts = members.select("band", "node", "size").join(connected_components(links), "node", "left") \
+        .withColumn("component", F.coalesce("component", "node"))
+    return links.union(stored(_confirmed(_open_pairs(parts, texts, percent), texts, percent), "confirmed-links"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -215,10 +263,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
                                 signature("text").alias("s"))
                     .select("doc_id", "row_key", "s.*"), "signatures")
     rows = signed.select("doc_id", "n_shingles", "node")
-    links = _links(signed, docs, percent)
-    if links is not None:
-        groups = connected_components(links)
-        rows = rows.join(groups, "node", "left").withColumn("node", F.coalesce("component", "node"))
+    groups = connected_components(_links(signed, docs, percent))
+    rows = rows.join(groups, "node", "left").withColumn("node", F.coalesce("component", "node"))
     least = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
     return rows.join(least, (rows.node == least.node) & (rows.n_shingles > 0), "left") \
         .select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")) \
