@@ -55,13 +55,26 @@ def corpus():
     return [(i * 3, t) for i, t in enumerate(texts)]
 
 
-def test_groups_match_brute_force(spark, monkeypatch):
+def test_groups_match_brute_force(spark):
     rows = corpus()
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], SCHEMA).repartition(5)
     want = brute_force(rows)
     assert sorted(map(tuple, nd.near_duplicates(docs).collect())) == want
-    monkeypatch.setattr(nd, "MOST_PAIRS_PER_MEMBER", 0.2)  # more turns with pivots
-    assert sorted(map(tuple, nd.near_duplicates(docs).collect())) == want
+
+
+def test_many_edits_of_one_text(spark):
+    """Copies share most bands; some are linked with the original, some with each other, some with none."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+    texts = [base]
+    for _ in range(240):
+        copy = list(rng.choice(texts))
+        for _ in range(rng.choice([1, 2, 5, 9])):
+            copy[rng.randrange(len(copy))] = f"v{rng.randrange(10**6)}"
+        texts.append(copy)
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], SCHEMA).repartition(5)
+    assert sorted(map(tuple, nd.near_duplicates(docs).collect())) == brute_force(rows)
 
 
 def test_repeated_and_missing_ids_and_empty_input(spark):
