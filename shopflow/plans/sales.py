@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.columns import parse_loose_date, trim_space
@@ -41,6 +41,22 @@ def sales_lines_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.coalesce("has_header", F.lit(False)).alias("has_header"))
 
 
+def store_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store and month: orders, sales, returns, and growth over the same month a year before."""
+    lines = sales_lines_conform(spark, tables_dir).where("has_header and order_date is not null")
+    orders = lines.groupBy("locationid", F.trunc("order_date", "month").alias("month"), "ordernumber").agg(
+        F.sum("amount").alias("amount"), F.sum(F.when(F.col("amount") < 0, F.col("amount"))).alias("returned"))
+    months = orders.groupBy("locationid", "month").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("amount").cast(MONEY).alias("amount"),
+        F.coalesce(F.sum("returned"), F.lit(0)).cast(MONEY).alias("return_amount"))
+    # A store has one row per month, so the row of a year before lies in a small window.
+    year_before = Window.partitionBy("locationid") \
+        .orderBy(F.year("month") * 12 + F.month("month")).rangeBetween(-12, -12)
+    last = F.col("last_year_amount")
+    return months.withColumn("last_year_amount", F.first("amount").over(year_before)) \
+        .withColumn("growth", F.when(last > 0, (F.col("amount") - last).cast("double") / last.cast("double")))
+
+
 def orphan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose order has no header: set aside for audit."""
     return sales_lines_conform(spark, tables_dir).where(~F.col("has_header"))
@@ -197,6 +213,17 @@ SELECT l.ordernumber, l.rownum, l.itemid, l.number, CAST(l.price AS DECIMAL(18,2
 FROM l LEFT JOIN h USING (ordernumber)
 """
 
+STORE_MONTHLY_SALES_SQL = f"""
+WITH l AS ({SALES_LINES_CONFORM_SQL}),
+m AS (SELECT locationid, CAST(date_trunc('month', order_date) AS DATE) AS month,
+             count(DISTINCT ordernumber) AS order_count, CAST(sum(amount) AS DECIMAL(18,2)) AS amount,
+             CAST(coalesce(sum(amount) FILTER (amount < 0), 0) AS DECIMAL(18,2)) AS return_amount
+      FROM l WHERE has_header AND order_date IS NOT NULL GROUP BY 1, 2)
+SELECT m.*, y.amount AS last_year_amount,
+       CASE WHEN y.amount > 0 THEN CAST(m.amount - y.amount AS DOUBLE) / CAST(y.amount AS DOUBLE) END AS growth
+FROM m LEFT JOIN m y ON y.locationid = m.locationid AND y.month = m.month - INTERVAL 12 MONTH
+"""
+
 CALENDAR_DIMENSION_SQL = f"""
 WITH s AS (SELECT min({_date_sql("dateid")}) AS a, max({_date_sql("dateid")}) AS b FROM tbstock),
 d AS (SELECT CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS d FROM s)

@@ -40,6 +40,8 @@ TBDATE = _schema(("dateid", S), ("years", I), ("theyear", I), ("month", I), ("da
 SOCKET_LINES = _schema(("line_id", L), ("arrival_time", TNTZ), ("value", S))
 ACCESS_LOG = _schema(("log_id", L), ("arrival_time", TNTZ), ("value", S))
 NAME_BLACKLIST = _schema(("name", S), ("blocked", B))
+LANDING_LOG = _schema(("landing_id", L), ("session_id", S), ("landing_time", TNTZ), ("referrer", S))
+REFERRER_CHANNEL = _schema(("host", S), ("channel", S))
 
 SCHEMAS: dict[str, StructType] = {
     "user_visit_action": USER_VISIT_ACTION,
@@ -53,6 +55,8 @@ SCHEMAS: dict[str, StructType] = {
     "socket_lines": SOCKET_LINES,
     "access_log": ACCESS_LOG,
     "name_blacklist": NAME_BLACKLIST,
+    "landing_log": LANDING_LOG,
+    "referrer_channel": REFERRER_CHANNEL,
 }
 
 

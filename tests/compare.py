@@ -9,7 +9,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ["user_visit_action", "user_info", "product_info", "city_info", "ad_click_log",
-          "tbstock", "tbstockdetail", "tbdate", "socket_lines", "access_log", "name_blacklist"]
+          "tbstock", "tbstockdetail", "tbdate", "socket_lines", "access_log", "name_blacklist",
+          "landing_log", "referrer_channel"]
 
 
 def norm(v):
