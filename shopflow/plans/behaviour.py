@@ -15,7 +15,7 @@ from shopflow.operators import sequence as seq
 from shopflow.operators import sessions as ses
 from shopflow.operators.joins import broadcast_if_small
 from shopflow.plans.actions import READABLE_ACTIONS_SQL
-from shopflow.plans.sessions import ROLLUP_COLUMNS, SESSION_FILTER_SQL, SHAPE_COLUMNS, kept_sessions
+from shopflow.plans.sessions import SESSION_FILTER_SQL, kept_actions
 from shopflow.sources.tables import read_table
 
 _INT = "S" + "9" * 19
@@ -52,23 +52,9 @@ def item_counts_per_session(actions: DataFrame, item: str) -> DataFrame:
         F.count_if(kind == "pay").alias("pay_count"))
 
 
-def _item_actions(spark, tables_dir, item, start_date=None, end_date=None, extra=()):
-    raw = read_table(spark, tables_dir, "user_visit_action")
-    columns = ["session_id", "user_id", f"click_{item}_id", f"order_{item}_ids",
-               f"pay_{item}_ids", *extra]
-    return act.readable_actions(raw, list(dict.fromkeys(columns)), start_date, end_date)
-
-
 def _kept_item_counts(spark, tables_dir, item, start_date=None, end_date=None, **filters):
-    # One de-duplicated action set feeds both the session roll-up (for the filter) and
-    # the item counts, so the log is scanned and shuffled once.
-    needs_lists = bool(filters.get("keywords")) or bool(filters.get("category_ids"))
-    actions = _item_actions(spark, tables_dir, item, start_date, end_date,
-                            extra=ROLLUP_COLUMNS if needs_lists else SHAPE_COLUMNS)
-    per_session = item_counts_per_session(actions, item)
-    kept = kept_sessions(spark, tables_dir, actions=actions, **filters) \
-        .select(*ses.SESSION_KEY)
-    return per_session.join(kept, ses.SESSION_KEY, "left_semi")
+    columns = [f"click_{item}_id", f"order_{item}_ids", f"pay_{item}_ids"]
+    return item_counts_per_session(kept_actions(spark, tables_dir, columns, start_date, end_date, **filters), item)
 
 
 def _top_items(per_session: DataFrame, item: str, n: int) -> DataFrame:
@@ -121,26 +107,20 @@ def page_conversion(spark: SparkSession, tables_dir: str,
         flow = [int(p) for p in flow.split(",") if p.strip()]
     flow = [int(p) for p in flow]
     hops = list(dict.fromkeys(zip(flow, flow[1:])))
-    raw = read_table(spark, tables_dir, "user_visit_action")
-    needs_lists = bool(filters.get("keywords")) or bool(filters.get("category_ids"))
-    columns = ROLLUP_COLUMNS if needs_lists else SHAPE_COLUMNS
-    actions = act.readable_actions(raw, [*columns, "page_id"], start_date, end_date)
-    kept = kept_sessions(spark, tables_dir, actions=actions, start_age=start_age,
-                         end_age=end_age, **filters).select(*ses.SESSION_KEY)
-    actions = actions.join(kept, ses.SESSION_KEY, "left_semi")
+    actions = kept_actions(spark, tables_dir, ["page_id"], start_date, end_date, start_age=start_age,
+                           end_age=end_age, **filters)
     linked = seq.with_previous(actions, ses.SESSION_KEY, ["action_time", "action_id"],
                                ["page_id"], seq.minute_chunk("action_time"))
-    pair = F.struct(F.col("prev_page_id").alias("a"), F.col("page_id").alias("b"))
-    wanted = F.array(*[F.struct(F.lit(a).cast("bigint").alias("a"),
-                                F.lit(b).cast("bigint").alias("b")) for a, b in hops])
-    hop_counts = linked.where(F.array_contains(wanted, pair)) \
-        .groupBy(F.col("prev_page_id").alias("from_page"), F.col("page_id").alias("to_page")) \
-        .agg(F.count(F.lit(1)).alias("hop_count"))
-    views = actions.where(F.col("page_id").isin([a for a, _ in hops])) \
-        .groupBy(F.col("page_id").alias("from_page")).agg(F.count(F.lit(1)).alias("views"))
+    # One small count by pair of pages gives both hops and views, so the log is read once.
+    sides = F.array(F.struct(F.col("prev_page_id").alias("from_page"), F.col("page_id").alias("next")),
+                    F.struct(F.col("page_id").alias("from_page"), F.lit(None).cast("bigint").alias("next")))
+    counts = linked.groupBy("prev_page_id", "page_id").agg(F.count(F.lit(1)).alias("n")) \
+        .select("n", F.inline(sides)).groupBy("from_page") \
+        .agg(F.sum(F.when(F.col("next").isNull(), F.col("n"))).alias("views"),
+             F.collect_list(F.when(F.col("next").isNotNull(), F.struct("next", "n"))).alias("followed"))
     spark_hops = spark.createDataFrame(hops, "from_page bigint, to_page bigint")
-    out = spark_hops.join(hop_counts, ["from_page", "to_page"], "left") \
-        .join(views, "from_page", "left")
+    out = spark_hops.join(counts, "from_page", "left") \
+        .withColumn("hop_count", F.get(F.filter("followed", lambda x: x["next"] == F.col("to_page")), 0)["n"])
     hop_count = F.coalesce("hop_count", F.lit(0)).cast("bigint")
     view_count = F.coalesce("views", F.lit(0)).cast("bigint")
     return out.select("from_page", "to_page", hop_count.alias("hop_count"),
@@ -184,7 +164,8 @@ def area_top_products(spark: SparkSession, tables_dir: str, n: int = 3, start_da
 
 def category_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category: clicks, orders, payments, click-to-order and order-to-pay rates."""
-    actions = _item_actions(spark, tables_dir, "category")
+    actions = act.readable_actions(read_table(spark, tables_dir, "user_visit_action"), [
+        "session_id", "user_id", "click_category_id", "order_category_ids", "pay_category_ids"])
     kind = F.col("kind")
     counts = item_events(actions, "category").groupBy(F.col("id").alias("category_id")).agg(
         F.count_if(kind == "click").alias("click_count"),

@@ -55,6 +55,25 @@ def kept_sessions(spark: SparkSession, tables_dir: str, start_date=None, end_dat
     return ses.filter_sessions(enriched, **filters)
 
 
+def kept_actions(spark: SparkSession, tables_dir: str, columns, start_date=None, end_date=None,
+                 keywords=None, category_ids=None, **user_filters) -> DataFrame:
+    """The readable, distinct actions of the sessions that pass the task filter.
+
+    All sessions of a user pass or fail the tests on users alike, so the log is joined to the users
+    who pass, before any shuffle of actions. Only tests on keywords or categories look at whole
+    sessions and need them rolled up.
+    """
+    users = read_table(spark, tables_dir, "user_info").where(ses.session_predicate(**user_filters))
+    raw = read_table(spark, tables_dir, "user_visit_action")
+    if not keywords and not category_ids:
+        return act.readable_actions(raw.join(users.select("user_id"), "user_id", "left_semi"),
+                                    [*SHAPE_COLUMNS, *columns], start_date, end_date)
+    actions = act.readable_actions(raw, [*ROLLUP_COLUMNS, *columns], start_date, end_date)
+    kept = kept_sessions(spark, tables_dir, actions=actions, keywords=keywords, category_ids=category_ids,
+                         **user_filters)
+    return actions.join(kept.select(*ses.SESSION_KEY), ses.SESSION_KEY, "left_semi")
+
+
 def session_rollup(spark: SparkSession, tables_dir: str, start_date=None,
                    end_date=None) -> DataFrame:
     """One row per session: start, end, duration, depth, keywords, categories."""
