@@ -263,3 +263,22 @@ a AS (SELECT adid, count(*) AS click_count, count(DISTINCT user_id) AS user_coun
 SELECT adid, click_count, user_count, coalesce(pay_count, 0) AS pay_count,
        coalesce(paying_users, 0) AS paying_users, coalesce(pay_count, 0) / click_count AS pay_rate
 FROM a LEFT JOIN n USING (adid)"""
+
+# All columns of the profile but the favourite keyword, whose folding has no counterpart in this dialect.
+USER_PROFILE_SQL = f"""
+WITH a AS ({READABLE_ACTIONS_SQL}),
+b AS (SELECT user_id, count(DISTINCT session_id) AS session_count,
+             count(DISTINCT CAST(action_time AS DATE)) AS active_days, max(action_time) AS last_action_time,
+             count(*) FILTER (click_category_id <> -1 OR click_product_id <> -1) AS click_count,
+             count(*) FILTER (order_product_ids IS NOT NULL) AS order_count,
+             count(*) FILTER (pay_product_ids IS NOT NULL) AS pay_count FROM a GROUP BY 1),
+n AS (SELECT user_id, click_category_id, count(*) AS n FROM a WHERE click_category_id <> -1 GROUP BY 1, 2),
+f AS (SELECT user_id, click_category_id AS favourite_category_id FROM n
+      QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n DESC, click_category_id) = 1),
+c AS (SELECT user_id, count(*) AS ad_click_count FROM (SELECT DISTINCT * FROM ad_click_log) GROUP BY 1)
+SELECT u.user_id, age, professional, city, sex, coalesce(session_count, 0) AS session_count,
+       coalesce(active_days, 0) AS active_days, last_action_time, coalesce(click_count, 0) AS click_count,
+       coalesce(order_count, 0) AS order_count, coalesce(pay_count, 0) AS pay_count, favourite_category_id,
+       coalesce(ad_click_count, 0) AS ad_click_count
+FROM user_info u LEFT JOIN b USING (user_id) LEFT JOIN f USING (user_id) LEFT JOIN c USING (user_id)
+"""
