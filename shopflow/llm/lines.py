@@ -1,9 +1,8 @@
 """Delete passages that an earlier document, or the same one, already has.
 
-Texts are cut into lines, and these again after the punctuation that ends a sentence.
-Three neighbouring lines make a hash, and of any two such hashes in a row the smaller one is kept
-as a fingerprint, so that a repeated run of four lines always shares one. A fingerprint leads to
-the place where it first occurred; from there the match is extended both ways.
+Texts are cut into lines, and these again after the punctuation that ends a sentence. From each line on, as many lines as make 120 characters are a window. A window
+that occurred before goes. Windows that end with a line are compared too, so that the last lines of
+a repeated run go with it.
 """
 
 from __future__ import annotations
@@ -14,111 +13,79 @@ from pyspark.sql import functions as F
 from shopflow.llm.storage import stored
 from shopflow.operators.joins import broadcast_if_small
 
-LINE_END = r"(?<=[\n.!?])"
-LONG_LINE = 80
-"""A line of so many characters is a fingerprint by itself."""
+CUT, ESCAPE = "\x1f", "\x1e"
+"""``CUT`` stands between lines while texts are compared. Where a text has one of the two
+characters itself, ``ESCAPE`` and a digit take its place."""
 
-LEAST_MARK = 40
-"""Lines of fewer characters in all are no fingerprint, as such lines repeat by chance."""
+LINE_END = r"([\n.!?])"
 
 LEAST_RUN = 120
 """A repeated run of fewer characters, about 20 words, stays."""
 
 
-def _lines(text: str) -> Column:
-    return F.split(text, LINE_END, -1)
+def _marked(text: str) -> Column:
+    """The text with ``CUT`` between its lines."""
+    escaped = F.replace(F.replace(text, F.lit(ESCAPE), F.lit(ESCAPE + "0")), F.lit(CUT), F.lit(ESCAPE + "1"))
+    return F.regexp_replace(escaped, LINE_END, f"$1{CUT}")
 
 
-def _fingerprint(first: int) -> Column:
-    """Hash of three lines, from column ``first`` on, or of that line alone if it is long; null
-    if they are too short. A line beyond the end is null."""
-    one, two, three = (F.col(f"around.line{first + k}") for k in range(3))
-    return F.when(one["size"] >= LONG_LINE, one["hash"]) \
-        .when(one["size"] + two["size"] + three["size"] >= LEAST_MARK,
-              F.xxhash64(one["hash"], two["hash"], three["hash"]))
+def _windows(docs: DataFrame, backwards: bool) -> DataFrame:
+    """The windows of each text: ``mark``, a hash, and the lines from ``first`` to before ``end``.
 
-
-def _fingerprints(lines: DataFrame) -> DataFrame:
-    """The selected fingerprints of each document: ``mark``, in document ``doc_id`` at ``place``.
-
-    ``place`` is the number of the line, with bits of the text's hash above it, which tell apart the
-    texts of a repeated doc_id.
+    Spaces at either end of a line do not count, but the cut between two lines counts as one.
     """
-    n = F.size("lines")
-    beside = lines.select("doc_id", "text_key",
-                          F.concat(F.array_insert(F.slice("lines", 1, 0), 1, F.lit(None)), "lines").alias("line0"),
-                          F.col("lines").alias("line1"),
-                          *[F.slice("lines", k, n).alias(f"line{k}") for k in (2, 3, 4)])
-    rows = beside.select("doc_id", "text_key",
-                         F.posexplode(F.arrays_zip(*[f"line{k}" for k in range(5)])).alias("line", "around"))
-    before, here, after = (_fingerprint(k) for k in range(3))
-    least = (F.col("around.line1.size") >= LONG_LINE) | before.isNull() | after.isNull() \
-        | (here <= after) | (here < before)
-    return rows.select(F.when(least, here).alias("mark"), "doc_id",
-                       (F.col("text_key") + F.col("line")).alias("place")).where("mark is not null")
-
-
-def _equal_runs() -> Column:
-    """Runs of equal lines, as positions in ``lines``, when line i is laid on line i + ``shift``
-    of ``source``."""
-    runs = F.array().cast("array<struct<first:int,end:int>>")
-    zero = F.lit(0)
-
-    def closed(state, end):
-        run = F.struct(state["first"].alias("first"), end.cast("int").alias("end"))
-        return F.when(state["size"] >= LEAST_RUN, F.concat(state["runs"], F.array(run))).otherwise(state["runs"])
-
-    def step(state, i):
-        line = F.get("lines", i)
-        same = F.coalesce(line["hash"] == F.get("source", i + F.col("shift"))["hash"], F.lit(False))
-        return F.when(same, F.struct(
-            state["runs"].alias("runs"), F.when(state["open"], state["first"]).otherwise(i).alias("first"),
-            F.lit(True).alias("open"), (state["size"] + line["size"]).alias("size"))) \
-            .when(state["open"], F.struct(closed(state, i).alias("runs"), i.alias("first"),
-                                          F.lit(False).alias("open"), zero.alias("size"))) \
-            .otherwise(state)
-
-    start = F.struct(runs.alias("runs"), zero.alias("first"), F.lit(False).alias("open"), zero.alias("size"))
-    # One step beyond the last line closes a run that reaches it.
-    return F.aggregate(F.sequence(zero, F.size("lines")), start, step, lambda state: state["runs"])
-
-
-def _text_key(text: str) -> Column:
-    """31 bits of a text's hash, above 32 bits that are free for the number of a line."""
-    return F.shiftleft(F.xxhash64(text).bitwiseAND(F.lit(0x7FFFFFFF)), 32)
+    marked = F.concat(F.lit(CUT), _marked("text"), F.lit(CUT))
+    texts = docs.select("doc_id", "text_hash", F.regexp_replace(
+        marked, f"({CUT}) *+|(?<! ) ++(?={CUT})", "$1").alias("marked"))
+    window = F.lit(f"(?s){CUT}(?=(.{{{LEAST_RUN - 1}}}[^{CUT}]*+{CUT}))")
+    found = F.regexp_extract_all(F.reverse("marked") if backwards else F.col("marked"), window, F.lit(1))
+    lines = F.size(F.split("marked", CUT, -1)) - 2 if backwards else F.lit(0)
+    rows = texts.select("doc_id", "text_hash", lines.alias("lines"), F.posexplode(found).alias("at", "window"))
+    size = F.size(F.split("window", CUT, -1)) - 1
+    first = F.col("lines") - F.col("at") - size if backwards else F.col("at")
+    return rows.select(F.xxhash64("window").alias("mark"), "doc_id", "text_hash",
+                       first.alias("first"), (first + size).alias("end"))
+
+
+def _repeated(docs: DataFrame, backwards: bool) -> DataFrame:
+    """All windows that occur more than once; ``later`` tells those that are not the first."""
+    windows = stored(_windows(docs, backwards), "line-windows")
+    # Most windows occur once; only hashes are shuffled to find the others.
+    marks = stored(windows.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark"), "line-marks")
+    found = stored(windows.join(broadcast_if_small(marks), "mark"), "repeated-windows")
+    place = F.struct("doc_id", "text_hash", "first")
+    earliest = found.groupBy("mark").agg(F.min(place).alias("earliest"))
+    return stored(found.join(broadcast_if_small(earliest), "mark")
+                  .select("doc_id", "text_hash", "first", "end", (place != F.col("earliest")).alias("later")),
+                  "line-matches")
+
+
+def _joined(runs: str) -> Column:
+    """Sorted runs of lines, those that touch or overlap made one."""
+    def step(state, run):
+        apart = run["first"] > state["last"]["end"]
+        return F.struct(
+            F.when(apart, F.concat(state["done"], F.array(state["last"]))).otherwise(state["done"]).alias("done"),
+            F.struct(F.when(apart, run["first"]).otherwise(state["last"]["first"]).alias("first"),
+                     F.greatest(run["end"], state["last"]["end"]).alias("end")).alias("last"))
+
+    start = F.struct(F.slice(runs, 1, 0).alias("done"), F.get(runs, F.lit(0)).alias("last"))
+    return F.aggregate(runs, start, step, lambda state: F.concat(state["done"], F.array(state["last"])))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Runs of lines that occurred before: ``doc_id``, ``text_key`` and ``runs`` of positions."""
-    key = ["doc_id", "text_key"]
-    hashed = F.transform(_lines("text"), lambda line: F.struct(
-        F.xxhash64(F.trim(line)).alias("hash"), F.length(line).alias("size")))
-    lines = stored(docs.where("text is not null")
-                   .select("doc_id", _text_key("text").alias("text_key"), hashed.alias("lines")), "lines")
-    marks = _fingerprints(lines)
-    first = marks.groupBy("mark").agg(F.min(F.struct("doc_id", "place")).alias("first"),
-                                      F.count(F.lit(1)).alias("n")).where("n > 1")
-    line = F.lit(0xFFFFFFFF)
-    matches = marks.join(first.select("mark", "first"), "mark") \
-        .where(F.struct("doc_id", "place") != F.col("first")) \
-        .select("doc_id", (F.col("place") - F.col("place").bitwiseAND(line)).alias("text_key"),
-                F.col("first.doc_id").alias("source_id"),
-                (F.col("first.place") - F.col("first.place").bitwiseAND(line)).alias("source_key"),
-                (F.col("first.place").bitwiseAND(line) - F.col("place").bitwiseAND(line)).cast("int").alias("shift"))
-    matches = stored(matches.distinct(), "line-matches")
-    wanted = matches.select(*key).union(matches.select("source_id", "source_key")).distinct() \
-        .select(F.col("doc_id").alias("w_id"), F.col("text_key").alias("w_key"))
-    whole = lines.join(wanted, (F.col("text_key") == F.col("w_key")) & F.col("doc_id").eqNullSafe(F.col("w_id"))) \
-        .select(*key, "lines")
-    whole = stored(whole.dropDuplicates(key), "matched-lines")
-    own = whole.select(F.col("doc_id").alias("o_id"), F.col("text_key").alias("o_key"), "lines")
-    source = whole.select(F.col("doc_id").alias("s_id"), F.col("text_key").alias("s_key"),
-                          F.col("lines").alias("source"))
-    return matches \
-        .join(own, (F.col("text_key") == F.col("o_key")) & F.col("doc_id").eqNullSafe(F.col("o_id"))) \
-        .join(source, (F.col("source_key") == F.col("s_key")) & F.col("source_id").eqNullSafe(F.col("s_id"))) \
-        .select(*key, _equal_runs().alias("runs")).where(F.size("runs") > 0) \
-        .groupBy(*key).agg(F.flatten(F.collect_set("runs")).alias("runs"))
+    """Runs of lines that occurred before: ``doc_id``, ``text_hash`` and ``runs`` of positions."""
+    key = ["doc_id", "text_hash"]
+    texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    forwards = _repeated(texts, backwards=False)
+    # Whatever has a repeated window that ends with a line has one that begins with a line.
+    matched = broadcast_if_small(forwards.select(F.col("doc_id").alias("m_id"), F.col("text_hash").alias("m_hash"))
+                                 .distinct())
+    again = texts.join(matched, (F.col("text_hash") == F.col("m_hash")) & F.col("doc_id").eqNullSafe(F.col("m_id")),
+                       "left_semi")
+    return forwards.union(_repeated(again, backwards=True)).where("later") \
+        .groupBy(*key).agg(F.sort_array(F.collect_set(F.struct("first", "end"))).alias("runs")) \
+        .select(*key, _joined("runs").alias("runs"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -131,9 +98,14 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     runs = broadcast_if_small(stored(repeated_lines(docs), "line-runs"))
     rows = docs.select(F.struct(*docs.columns).alias("row"))
-    kept = F.filter(_lines("row.text"), lambda line, i: ~F.exists(
-        "runs", lambda run: (run["first"] <= i) & (i < run["end"])))
-    text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(F.array_join(kept, ""))
-    same = (_text_key("row.text") == F.col("text_key")) & F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
-    return rows.join(runs, same, "left") \
-        .select(*[(text if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns])
+    same = (F.xxhash64("row.text") == F.col("text_hash")) & F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
+    cut = rows.join(runs, same, "left").select("row", "runs", F.when(
+        F.col("runs").isNotNull(), F.split(_marked("row.text"), CUT, -1)).alias("lines"))
+    long_enough = F.filter("runs", lambda run: F.length(F.array_join(
+        F.slice("lines", run["first"] + 1, run["end"] - run["first"]), "")) >= LEAST_RUN)
+    cut = cut.select("row", "lines", long_enough.alias("runs"))
+    kept = F.array_join(F.filter("lines", lambda line, i: ~F.exists(
+        "runs", lambda run: (run["first"] <= i) & (i < run["end"]))), "")
+    plain = F.replace(F.replace(kept, F.lit(ESCAPE + "1"), F.lit(CUT)), F.lit(ESCAPE + "0"), F.lit(ESCAPE))
+    text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(plain)
+    return cut.select(*[(text if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns])
