@@ -1,6 +1,8 @@
 """Delete passages that an earlier document, or the same one, already has.
 
-Texts are cut into lines, and these again after the punctuation that ends a sentence. From each line on, as many lines as make 120 characters are a window. A window
+Texts are cut into lines: after line breaks and punctuation, and after every word whose hash has a
+fixed remainder. So cuts depend on the words beside them only, and fall alike inside a passage
+wherever it stands. From each line on, as many lines as make 120 characters are a window. A window
 that occurred before goes. Windows that end with a line are compared too, so that the last lines of
 a repeated run go with it.
 """
@@ -17,7 +19,13 @@ CUT, ESCAPE = "\x1f", "\x1e"
 """``CUT`` stands between lines while texts are compared. Where a text has one of the two
 characters itself, ``ESCAPE`` and a digit take its place."""
 
-LINE_END = r"([\n.!?])"
+OTHER_MARKS = "։،؛؟۔।॥၊။።។…、。！，：；？"
+FREQUENT = "ะๆະのは的"
+"""Frequent characters at the end of a word, of scripts that put no spaces between words."""
+
+LINE_END = rf"([\n.,;:!?[Ԁ-￿&&[{OTHER_MARKS}{FREQUENT}]]])"
+WORDS_TO_A_CUT = 8
+"""One of so many different words ends a line."""
 
 LEAST_RUN = 120
 """A repeated run of fewer characters, about 20 words, stays."""
@@ -26,7 +34,13 @@ LEAST_RUN = 120
 def _marked(text: str) -> Column:
     """The text with ``CUT`` between its lines."""
     escaped = F.replace(F.replace(text, F.lit(ESCAPE), F.lit(ESCAPE + "0")), F.lit(CUT), F.lit(ESCAPE + "1"))
-    return F.regexp_replace(escaped, LINE_END, f"$1{CUT}")
+    words = F.split(F.regexp_replace(escaped, LINE_END, f"$1{CUT}"), " ", -1)
+
+    def cut(word):
+        last = F.xxhash64(F.substring_index(word, CUT, -1))
+        return F.when(F.pmod(last, F.lit(WORDS_TO_A_CUT)) == 0, F.concat(word, F.lit(CUT))).otherwise(word)
+
+    return F.array_join(F.transform(words, cut), " ")
 
 
 def _windows(docs: DataFrame, backwards: bool) -> DataFrame:
@@ -40,7 +54,11 @@ def _windows(docs: DataFrame, backwards: bool) -> DataFrame:
     window = F.lit(f"(?s){CUT}(?=(.{{{LEAST_RUN - 1}}}[^{CUT}]*+{CUT}))")
     found = F.regexp_extract_all(F.reverse("marked") if backwards else F.col("marked"), window, F.lit(1))
     lines = F.size(F.split("marked", CUT, -1)) - 2 if backwards else F.lit(0)
-    rows = texts.select("doc_id", "text_hash", lines.alias("lines"), F.posexplode(found).alias("at", "window"))
+    # Lines are counted once a text, before each window has its row. A plain posexplode would also filter by its
+    # argument, and so find all windows three times.
+    rows = texts.select("doc_id", "text_hash", lines.alias("lines"), found.alias("windows")) \
+        .select("doc_id", "text_hash", "lines", F.posexplode_outer("windows").alias("at", "window")) \
+        .where("window is not null")
     size = F.size(F.split("window", CUT, -1)) - 1
     first = F.col("lines") - F.col("at") - size if backwards else F.col("at")
     return rows.select(F.xxhash64("window").alias("mark"), "doc_id", "text_hash",
@@ -73,6 +91,11 @@ def _joined(runs: str) -> Column:
     return F.aggregate(runs, start, step, lambda state: F.concat(state["done"], F.array(state["last"])))
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once and not for each element that ``use`` looks at."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Runs of lines that occurred before: ``doc_id``, ``text_hash`` and ``runs`` of positions."""
     key = ["doc_id", "text_hash"]
@@ -99,13 +122,16 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     runs = broadcast_if_small(stored(repeated_lines(docs), "line-runs"))
     rows = docs.select(F.struct(*docs.columns).alias("row"))
     same = (F.xxhash64("row.text") == F.col("text_hash")) & F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
-    cut = rows.join(runs, same, "left").select("row", "runs", F.when(
-        F.col("runs").isNotNull(), F.split(_marked("row.text"), CUT, -1)).alias("lines"))
-    long_enough = F.filter("runs", lambda run: F.length(F.array_join(
-        F.slice("lines", run["first"] + 1, run["end"] - run["first"]), "")) >= LEAST_RUN)
-    cut = cut.select("row", "lines", long_enough.alias("runs"))
-    kept = F.array_join(F.filter("lines", lambda line, i: ~F.exists(
-        "runs", lambda run: (run["first"] <= i) & (i < run["end"]))), "")
+
+    def without(lines, repeated):
+        return F.array_join(F.filter(lines, lambda line, i: ~F.exists(
+            repeated, lambda run: (run["first"] <= i) & (i < run["end"]))), "")
+
+    kept = _once(F.split(_marked("row.text"), CUT, -1), lambda lines: _once(
+        F.filter("runs", lambda run: F.length(F.array_join(
+            F.slice(lines, run["first"] + 1, run["end"] - run["first"]), "")) >= LEAST_RUN),
+        lambda repeated: without(lines, repeated)))
     plain = F.replace(F.replace(kept, F.lit(ESCAPE + "1"), F.lit(CUT)), F.lit(ESCAPE + "0"), F.lit(ESCAPE))
-    text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(plain)
-    return cut.select(*[(text if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns])
+    text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(plain)
+    return rows.join(runs, same, "left") \
+        .select(*[(text if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns])
