@@ -42,15 +42,38 @@ def learn_rotation(vectors: np.ndarray, seed: int) -> np.ndarray:
     return rotation
 
 
-def plan_tables(members: int, size: int, least: float) -> tuple[int, int]:
+def centred_angles(vectors: np.ndarray, mean: np.ndarray, least: float) -> np.ndarray:
+    """The angle, seen from ``mean``, between each vector and one at the least cosine from it.
+
+    Vectors with a large common part lie close around their mean, which widens these angles.
+    """
+    aside = np.random.default_rng(0).normal(size=vectors.shape)
+    aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    a, b = vectors - mean, least * vectors + math.sqrt(1 - least ** 2) * aside - mean
+    lengths = np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1)
+    return np.arccos(np.clip((a * b).sum(axis=1) / np.maximum(lengths, 1e-12), -1, 1))
+
+
+def plan_tables(members: int, size: int, angles: np.ndarray) -> tuple[int, int]:
     """Bits in a key and number of tables, for a label with ``members`` vectors of ``size``.
 
-    Keys grow with the data, so that a key keeps about as many vectors; the number of tables is
-    such that a pair at the least cosine misses all of them with the stated small chance.
+    The number of tables is such that pairs at these ``angles`` miss all of them with the stated
+    small chance. Keys grow with the data, but not where shorter ones, which need fewer tables,
+    cost less. Without bits, one table compares all vectors of a label.
     """
-    bits = max(2, min(size, math.ceil(math.log2(max(members, 1) / KEY_MEMBERS + 1))))
-    same = (1 - math.acos(least) / math.pi) ** bits
-    return bits, math.ceil(math.log(MISSED) / math.log(1 - same))
+    most = max(2, min(size, math.ceil(math.log2(max(members, 1) / KEY_MEMBERS + 1))))
+    best, plan = members + KEY_MEMBERS, (0, 1)
+    for bits in range(1, most + 1):
+        apart = 1 - (1 - angles / math.pi) ** bits
+        cost = members / 2 ** bits + KEY_MEMBERS  # of a table, for each vector
+        missed, tables = apart.copy(), 1
+        while missed.mean() > MISSED and tables * cost < best:
+            missed *= apart
+            tables += 1
+        if tables * cost < best:
+            best, plan = tables * cost, (bits, tables)
+    return plan
 
 
 def _tables(bits: int, count: int, mean: np.ndarray, rotations: list[np.ndarray]):
@@ -60,7 +83,7 @@ def _tables(bits: int, count: int, mean: np.ndarray, rotations: list[np.ndarray]
             return pa.array([], pa.list_(pa.int64()))
         x = column.flatten().to_numpy().reshape(len(column), -1) - mean
         signs = np.concatenate([x @ r >= 0 for r in rotations], axis=1)
-        per = len(mean) // bits  # tables that one rotation gives
+        per = len(mean) // max(bits, 1)  # tables that one rotation gives
         parts = [signs[:, t // per * len(mean) + t % per * bits:][:, :bits] for t in range(count)]
         values = np.stack([p @ (1 << np.arange(bits, dtype=np.int64)) for p in parts], axis=1)
         return pa.ListArray.from_arrays(pa.array(np.arange(len(column) + 1, dtype=np.int32) * count),
@@ -127,11 +150,11 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> D
         .agg(F.count(F.lit(1)).alias("weight"), F.first("label").alias("label"), F.first("vector").alias("vector"))
     distinct = stored(distinct, "distinct-vectors")
     members = distinct.groupBy("label").count().agg(F.max("count")).first()[0]
-    bits, tables = plan_tables(members, size, least)
     sample = distinct.orderBy("node").limit(TRAINING_VECTORS).select("vector").toArrow()["vector"] \
         .combine_chunks().flatten().to_numpy().reshape(-1, size)
     mean = sample.mean(axis=0)
-    rotations = [learn_rotation(sample - mean, seed) for seed in range(-(-tables // (size // bits)))]
+    bits, tables = plan_tables(members, size, centred_angles(sample, mean, least))
+    rotations = [learn_rotation(sample - mean, seed) for seed in range(-(-tables // (size // max(bits, 1))))]
 
     keyed = distinct.withColumn("keys", _tables(bits, tables, mean, rotations)("vector")) \
         .select("*", F.posexplode("keys").alias("table", "key"))

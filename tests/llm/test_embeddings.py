@@ -47,6 +47,22 @@ def test_most_links_are_found_and_none_is_wrong(spark, monkeypatch):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got)
 
 
+def test_links_are_found_among_vectors_with_a_large_common_part(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "KEY_MEMBERS", 16)
+    rng = np.random.default_rng(7)
+    common = np.zeros(64)
+    common[0] = 2.0
+    x = common + rng.normal(size=(1500, 64)) / 8
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside = rng.normal(size=x.shape)
+    aside -= (aside * x).sum(axis=1, keepdims=True) * x
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.concatenate([x, 0.94 * x + np.sqrt(1 - 0.94 ** 2) * aside]))]
+    links, _ = brute_force(rows)
+    got = embeddings.near_duplicate_vectors(spark.createDataFrame([(*r, "x") for r in rows], SCHEMA)).collect()
+    assert 0.99 * links.sum() <= sum(r.n_links for r in got) <= links.sum()
+
+
 def test_odd_vectors_are_linked_with_nothing(spark):
     v = [1.0, 2.0, -0.0]
     nothing = [None, [], [0.0, 0.0, 0.0], [1.0, None, 0.0], [float("nan"), 1.0, 1.0], [float("inf"), 1.0, 1.0], [1.0]]
