@@ -17,6 +17,7 @@ WINDOW = 20
 CLASSES = [
     ("0123456789abcdefABCDEF", 3.0),
     ("abcdefghijklmnopqrstuvwxyz0123456789", 3.6),
+    ("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 3.6),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 3.8),
 ]
 """Characters of a class, smallest class first, and the bits of entropy for each character of
