@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.llm import (decontamination, embeddings, languages, lines, near_duplicates, packing, secrets,
-                          sharding, token_files, toxicity)
+from shopflow.llm import (decontamination, embeddings, languages, lines, near_duplicates, packing, phrases, pieces,
+                          secrets, sharding, token_files, toxicity)
 from shopflow.llm.tokens import default_tokenizer
 from shopflow.session import job_dir
 from shopflow.sources.tables import read_table
@@ -67,3 +67,13 @@ def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def piece_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document to piece ids and decode them again: counts and checksums of both."""
+    return pieces.round_trips(read_table(spark, tables_dir, "documents"), pieces.default_model())
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 best phrases of each language."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
