@@ -1,137 +1,174 @@
 """Delete passages that an earlier document, or the same one, already has.
 
-Texts are cut into lines: after line breaks and punctuation, and after every word whose hash has a
-fixed remainder. So cuts depend on the words beside them only, and fall alike inside a passage
-wherever it stands. From each line on, as many lines as make 120 characters are a window. A window
-that occurred before goes. Windows that end with a line are compared too, so that the last lines of
-a repeated run go with it.
+Texts are cut into lines: after line breaks and punctuation, and after words with certain last letters.
+So cuts depend on the characters beside them only, and fall alike inside a passage wherever it stands.
+Of any three neighbouring lines, the one with the smallest hash begins a fingerprint: the hash of as
+many lines as make 120 characters. Two texts that share a passage therefore share its fingerprints.
+Each fingerprint is joined to its first occurrence, matches that touch are made one run, and runs are
+extended line by line to both sides. A repeated passage of 120 characters and about four lines more,
+some 200 characters in prose, is sure to be found.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.storage import stored
-from shopflow.operators.joins import broadcast_if_small
 
-CUT, ESCAPE = "\x1f", "\x1e"
-"""``CUT`` stands between lines while texts are compared. Where a text has one of the two
-characters itself, ``ESCAPE`` and a digit take its place."""
-
-OTHER_MARKS = "։،؛؟۔।॥၊။።។…、。！，：；？"
+OTHER_MARKS = "։،؛؟۔।॥၊။።။…、。！，：；？"
 FREQUENT = "ะๆະのは的"
 """Frequent characters at the end of a word, of scripts that put no spaces between words."""
 
-LINE_END = rf"([\n.,;:!?[Ԁ-￿&&[{OTHER_MARKS}{FREQUENT}]]])"
-WORDS_TO_A_CUT = 8
-"""One of so many different words ends a line."""
+LAST_LETTERS = "ghkuxyzéóий"
+"""Every eighth word or so ends with one of these, in many languages."""
+
+LINE_END = rf"(?<=[\n.,;:!?{OTHER_MARKS}{FREQUENT}]|[{LAST_LETTERS}]\x20)"
 
 LEAST_RUN = 120
 """A repeated run of fewer characters, about 20 words, stays."""
 
+NEIGHBOURS = 3
+LINES = (4, 6, 9, 14, 20, 30, 60, 120)
+"""A fingerprint has the first of these numbers of lines that makes ``LEAST_RUN`` characters."""
 
-def _marked(text: str) -> Column:
-    """The text with ``CUT`` between its lines."""
-    escaped = F.replace(F.replace(text, F.lit(ESCAPE), F.lit(ESCAPE + "0")), F.lit(CUT), F.lit(ESCAPE + "1"))
-    words = F.split(F.regexp_replace(escaped, LINE_END, f"$1{CUT}"), " ", -1)
+REACH = 16
+"""Runs are extended by so many lines at most. Further on there would be another fingerprint."""
 
-    def cut(word):
-        last = F.xxhash64(F.substring_index(word, CUT, -1))
-        return F.when(F.pmod(last, F.lit(WORDS_TO_A_CUT)) == 0, F.concat(word, F.lit(CUT))).otherwise(word)
+PLACE_BITS = 28
+BROADCAST_BYTES = 64 << 20
+KEY = ["doc_id", "text_hash"]
 
-    return F.array_join(F.transform(words, cut), " ")
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once and not for each element that ``use`` looks at."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-def _windows(docs: DataFrame, backwards: bool) -> DataFrame:
-    """The windows of each text: ``mark``, a hash, and the lines from ``first`` to before ``end``.
 
-    Spaces at either end of a line do not count, but the cut between two lines counts as one.
-    """
-    marked = F.concat(F.lit(CUT), _marked("text"), F.lit(CUT))
-    texts = docs.select("doc_id", "text_hash", F.regexp_replace(
-        marked, f"({CUT}) *+|(?<! ) ++(?={CUT})", "$1").alias("marked"))
-    window = F.lit(f"(?s){CUT}(?=(.{{{LEAST_RUN - 1}}}[^{CUT}]*+{CUT}))")
-    found = F.regexp_extract_all(F.reverse("marked") if backwards else F.col("marked"), window, F.lit(1))
-    lines = F.size(F.split("marked", CUT, -1)) - 2 if backwards else F.lit(0)
-    # Lines are counted once a text, before each window has its row. A plain posexplode would also filter by its
-    # argument, and so find all windows three times.
-    rows = texts.select("doc_id", "text_hash", lines.alias("lines"), found.alias("windows")) \
-        .select("doc_id", "text_hash", "lines", F.posexplode_outer("windows").alias("at", "window")) \
-        .where("window is not null")
-    size = F.size(F.split("window", CUT, -1)) - 1
-    first = F.col("lines") - F.col("at") - size if backwards else F.col("at")
-    return rows.select(F.xxhash64("window").alias("mark"), "doc_id", "text_hash",
-                       first.alias("first"), (first + size).alias("end"))
-
-
-def _repeated(docs: DataFrame, backwards: bool) -> DataFrame:
-    """All windows that occur more than once; ``later`` tells those that are not the first."""
-    windows = stored(_windows(docs, backwards), "line-windows")
-    # Most windows occur once; only hashes are shuffled to find the others.
-    marks = stored(windows.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark"), "line-marks")
-    found = stored(windows.join(broadcast_if_small(marks), "mark"), "repeated-windows")
-    place = F.struct("doc_id", "text_hash", "first")
-    earliest = found.groupBy("mark").agg(F.min(place).alias("earliest"))
-    return stored(found.join(broadcast_if_small(earliest), "mark")
-                  .select("doc_id", "text_hash", "first", "end", (place != F.col("earliest")).alias("later")),
-                  "line-matches")
-
-
-def _joined(runs: str) -> Column:
-    """Sorted runs of lines, those that touch or overlap made one."""
-    def step(state, run):
-        apart = run["first"] > state["last"]["end"]
-        return F.struct(
-            F.when(apart, F.concat(state["done"], F.array(state["last"]))).otherwise(state["done"]).alias("done"),
-            F.struct(F.when(apart, run["first"]).otherwise(state["last"]["first"]).alias("first"),
-                     F.greatest(run["end"], state["last"]["end"]).alias("end")).alias("last"))
+def _lines(text: str) -> Column:
+    return F.split(text, LINE_END, -1)
 
-    start = F.struct(F.slice(runs, 1, 0).alias("done"), F.get(runs, F.lit(0)).alias("last"))
-    return F.aggregate(runs, start, step, lambda state: F.concat(state["done"], F.array(state["last"])))
 
+def _hash(line: Column) -> Column:
+    """Spaces at either end of a line do not count."""
+    return F.xxhash64(F.trim(line))
 
-def _once(value: Column, use) -> Column:
-    """``use(value)``, with the value computed once and not for each element that ``use`` looks at."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
 
+def _short(hashed: Column) -> Column:
+    return hashed.bitwiseAND(F.lit(2**31 - 1)).cast("int")
+
+
+def _fingerprints(lines: Column, hashes: Column) -> Column:
+    """``mark``, ``first`` line and ``end`` of the fingerprints of a text.
+
+    Lines that repeat within a fingerprint, as in tables of numbers, make none: a third must be different.
+    """
+    def window(key):
+        first = key.bitwiseAND(F.lit(2**PLACE_BITS - 1)).cast("int")
+        size = F.lit(None).cast("int")
+        for n in reversed(LINES):
+            size = F.when(F.length(F.array_join(F.slice(lines, first + 1, F.lit(n)), "")) >= LEAST_RUN, n).otherwise(size)
+        return _once(F.slice(hashes, first + 1, F.coalesce(size, F.lit(0))), lambda own: F.when(
+            F.size(F.array_distinct(own)) * 3 > F.size(own),
+            F.struct(F.xxhash64(own).alias("mark"), first.alias("first"), (first + F.size(own)).alias("end"))))
+
+    # The place in the lower bits parts equal hashes, and tells where the smallest one stands.
+    keys = F.transform(hashes, lambda h, i: h.bitwiseAND(F.lit(-2**PLACE_BITS)).bitwiseOR(i.cast("long")))
+    smallest = _once(keys, lambda keys: F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(keys) - NEIGHBOURS + 1, F.lit(1))),
+        lambda i: F.array_min(F.slice(keys, i, F.lit(NEIGHBOURS))))))
+    return F.array_compact(F.transform(smallest, window))
+
+
+def _hashed(docs: DataFrame) -> DataFrame:
+    """Each text's fingerprints, and a short hash of each line to extend matches by."""
+    texts = docs.where("text is not null").select("doc_id", F.hash("text").alias("text_hash"), _lines("text").alias("lines"))
+    found = _once(F.col("lines"), lambda lines: _once(F.transform(lines, _hash), lambda hashes: F.struct(
+        F.transform(hashes, _short).alias("hashes"), _fingerprints(lines, hashes).alias("marks"))))
+    return texts.select(*KEY, found.alias("found")).select(*KEY, "found.*")
+
+
+def _matches(marks: DataFrame) -> DataFrame:
+    """Fingerprints that occurred before, each with its first occurrence ``origin``, which it does not overlap."""
+    origins = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*KEY, "first", "end")).alias("origin")) \
+        .where("n > 1").drop("n")
+    same = F.col("doc_id").eqNullSafe(F.col("origin.doc_id")) & (F.col("text_hash") == F.col("origin.text_hash"))
+    return marks.join(origins, "mark").where(~same | (F.col("first") >= F.col("origin.end"))).drop("mark")
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Runs of lines that occurred before: ``doc_id``, ``text_hash`` and ``runs``.
+
+    A run goes from line ``first`` to before ``end``. ``before`` and ``after`` have short hashes of the lines
+    around its first occurrence, from the run outwards.
+    """
+    hashed = stored(_hashed(docs), "line-hashes")
+    order = Window.partitionBy(*KEY).orderBy("first", "end")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = _matches(hashed.select(*KEY, F.inline("marks"))) \
+        .withColumn("apart", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int")) \
+        .withColumn("run", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0))) \
+        .groupBy(*KEY, "run").agg(
+            F.min(F.struct("first", "origin")).alias("left"), F.max(F.struct("end", "origin")).alias("right"))
+    def side(leading, name, place):
+        return F.struct(F.lit(leading).alias("leading"), F.col(f"{name}.{place}").alias("at"),
+                        F.col(f"{name}.origin").alias("origin"), F.col(f"{name}.origin.{place}").alias("place"))
+
+    # Both ends of a run look up the lines around their own first occurrence.
+    ends = runs.select(*KEY, "run", F.inline(F.array(side(True, "left", "first"), side(False, "right", "end"))))
+    sources = hashed.select(F.col("doc_id").alias("source_id"), F.col("text_hash").alias("source_hash"), "hashes").distinct()
+    start = F.greatest(F.col("place") - REACH, F.lit(0))
+    around = F.when(F.col("leading"), F.reverse(F.slice("hashes", start + 1, F.col("place") - start))) \
+        .otherwise(F.slice("hashes", F.col("place") + 1, F.lit(REACH)))
+    sides = ends.join(sources, (F.col("origin.text_hash") == F.col("source_hash"))
+                      & F.col("origin.doc_id").eqNullSafe(F.col("source_id"))) \
+        .select(*KEY, "run", "leading", F.struct("at", around.alias("lines")).alias("side"))
+    one_run = sides.groupBy(*KEY, "run").agg(F.max(F.when(F.col("leading"), F.col("side.at"))).alias("first"),
+                                             F.max(F.when(~F.col("leading"), F.col("side.at"))).alias("end"),
+                                             F.first(F.when(F.col("leading"), F.col("side.lines")), True).alias("before"),
+                                             F.first(F.when(~F.col("leading"), F.col("side.lines")), True).alias("after"))
+    return one_run.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("first", "end", "before", "after"))).alias("runs"))
+
+
+def _without(lines: Column, runs: Column) -> Column:
+    """The text of the lines that are in no run, each run extended as far as the lines around it agree."""
+    def agreeing(around, line_at):
+        other = F.array_position(F.transform(around, lambda h, i: F.coalesce(_short(_hash(line_at(i))) == h, F.lit(False))), False)
+        return F.when(other == 0, F.size(around)).otherwise(other - 1).cast("int")
+
+    def extended(run, i):
+        following = F.coalesce(F.get(runs, i + 1)["first"], F.size(lines))
+        return F.struct(
+            (run["first"] - agreeing(run["before"], lambda j: F.get(lines, run["first"] - 1 - j))).alias("first"),
+            F.least(run["end"] + agreeing(run["after"], lambda j: F.get(lines, run["end"] + j)), following).alias("end"))
+
+    def kept(runs):
+        def between(i):
+            start = F.coalesce(F.get(runs, i - 1)["end"], F.lit(0))
+            stop = F.coalesce(F.get(runs, i)["first"], F.size(lines))
+            return F.array_join(F.slice(lines, start + 1, F.greatest(stop - start, F.lit(0))), "")
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.size(runs)), between), "")
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Runs of lines that occurred before: ``doc_id``, ``text_hash`` and ``runs`` of positions."""
-    key = ["doc_id", "text_hash"]
-    texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    forwards = _repeated(texts, backwards=False)
-    # Whatever has a repeated window that ends with a line has one that begins with a line.
-    matched = broadcast_if_small(forwards.select(F.col("doc_id").alias("m_id"), F.col("text_hash").alias("m_hash"))
-                                 .distinct())
-    again = texts.join(matched, (F.col("text_hash") == F.col("m_hash")) & F.col("doc_id").eqNullSafe(F.col("m_id")),
-                       "left_semi")
-    return forwards.union(_repeated(again, backwards=True)).where("later") \
-        .groupBy(*key).agg(F.sort_array(F.collect_set(F.struct("first", "end"))).alias("runs")) \
-        .select(*key, _joined("runs").alias("runs"))
+    return _once(F.transform(runs, extended), kept)
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, keep_emptied: bool = True) -> DataFrame:
     """Take out of ``text`` every run of lines, of 120 characters or more, that occurred before.
 
-    Before means in a document with a smaller doc_id, or further up in the same one; so the first
-    occurrence of everything stays. All other characters of the text stay as they are. Rows and
-    other columns stay too, also where nothing of a text is left. Null texts stay null. Rows
-    equal in doc_id and text count as one document, and null comes before any doc_id.
+    Before means in a document with a smaller doc_id, or further up in the same one without overlap; so
+    the first occurrence of everything stays, also of text that repeats itself. All other characters of
+    the text stay as they are, and so do all other columns. Rows of whose text only white space is left go
+    unless ``keep_emptied``. Null texts stay null. Rows equal in doc_id and text count as one document, and null comes before any
+    doc_id. An empty table stays empty.
     """
-    runs = broadcast_if_small(stored(repeated_lines(docs), "line-runs"))
+    runs = stored(repeated_runs(docs), "line-runs").withColumnsRenamed({"doc_id": "run_id", "text_hash": "run_hash"})
+    size = runs.agg(F.sum(F.expr("64 + aggregate(runs, 0, (n, r) -> n + 96 + 4 * (size(r.before) + size(r.after)))"))).first()[0]
     rows = docs.select(F.struct(*docs.columns).alias("row"))
-    same = (F.xxhash64("row.text") == F.col("text_hash")) & F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
-
-    def without(lines, repeated):
-        return F.array_join(F.filter(lines, lambda line, i: ~F.exists(
-            repeated, lambda run: (run["first"] <= i) & (i < run["end"]))), "")
-
-    kept = _once(F.split(_marked("row.text"), CUT, -1), lambda lines: _once(
-        F.filter("runs", lambda run: F.length(F.array_join(
-            F.slice(lines, run["first"] + 1, run["end"] - run["first"]), "")) >= LEAST_RUN),
-        lambda repeated: without(lines, repeated)))
-    plain = F.replace(F.replace(kept, F.lit(ESCAPE + "1"), F.lit(CUT)), F.lit(ESCAPE + "0"), F.lit(ESCAPE))
-    text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(plain)
-    return rows.join(runs, same, "left") \
-        .select(*[(text if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns])
+    same = (F.hash("row.text") == F.col("run_hash")) & F.col("row.doc_id").eqNullSafe(F.col("run_id"))
+    text = F.when(F.col("runs").isNull(), F.col("row.text")) \
+        .otherwise(_once(_lines("row.text"), lambda lines: _without(lines, F.col("runs"))))
+    found = rows.join(F.broadcast(runs) if (size or 0) <= BROADCAST_BYTES else runs, same, "left") \
+        .select("row", F.col("runs").isNotNull().alias("cut"), F.explode_outer(F.array(text)).alias("left"))
+    if not keep_emptied:
+        found = found.where(~F.col("cut") | F.col("left").rlike(r"\S"))
+    return found.select(*[(F.col("left") if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns])
