@@ -28,15 +28,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take passages out of texts that an earlier document has. No document goes."""
-    out = lines.without_repeated_lines(docs)
+    """Take passages out of texts that an earlier document has. Documents of which nothing is left go."""
+    out = lines.without_repeated_lines(docs, keep_emptied=False)
     return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: that with the smallest doc_id."""
-    dropped = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates: that with the smallest doc_id.
+
+    Texts that share a doc_id are documents of their own. Rows equal in both stay or go together.
+    """
+    key = F.struct("doc_id", F.hash("text").alias("text_hash"))
+    dropped = near_duplicates.near_duplicates(docs.select(key.alias("doc_id"), "text")).where("not kept") \
+        .select(F.col("doc_id.doc_id").alias("dropped_id"), F.col("doc_id.text_hash").alias("dropped_hash")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    return rows.join(dropped, F.col("row.doc_id").eqNullSafe(F.col("dropped_id"))
+                     & (F.hash("row.text") == F.col("dropped_hash")), "left_anti").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
