@@ -1,12 +1,12 @@
 """Delete passages that an earlier document, or the same one, already has.
 
-Texts are cut into lines: after line breaks and punctuation, and after words with certain last letters.
-So cuts depend on the characters beside them only, and fall alike inside a passage wherever it stands.
-Of any three neighbouring lines, the one with the smallest hash begins a fingerprint: the hash of as
+Texts are cut into lines: after line breaks and the ends of sentences, and in long ones after words with
+certain last letters. So cuts depend on the sentence they are in only, and fall alike inside a passage
+wherever it stands. Of any two neighbouring lines, the one with the smallest hash begins a fingerprint: the hash of as
 many lines as make 120 characters. Two texts that share a passage therefore share its fingerprints.
 Each fingerprint is joined to its first occurrence, matches that touch are made one run, and runs are
 extended line by line to both sides. A repeated passage of 120 characters and about four lines more,
-some 200 characters in prose, is sure to be found.
+some 250 characters in prose, is sure to be found.
 """
 
 from __future__ import annotations
@@ -17,19 +17,19 @@ from pyspark.sql import functions as F
 from shopflow.llm.storage import stored
 
 OTHER_MARKS = "։،؛؟۔।॥၊။።။…、。！，：；？"
-FREQUENT = "ะๆະのは的"
-"""Frequent characters at the end of a word, of scripts that put no spaces between words."""
+FREQUENT = "йяะๆະのは的"
+"""Frequent characters at the end of a word, or of scripts that put no spaces between words."""
 
-LAST_LETTERS = "ghkuxyzéóий"
-"""Every eighth word or so ends with one of these, in many languages."""
-
-LINE_END = rf"(?<=[\n.,;:!?{OTHER_MARKS}{FREQUENT}]|[{LAST_LETTERS}]\x20)"
+LINE_END = rf"(?<=[\n.;:!?[Ѐ-￿&&[{OTHER_MARKS}{FREQUENT}]]])"
+LONG_LINE = 80
+WORD_END = r"(?<=[ky]\x20)"
+"""Letters that many languages have at the end of some words, but not of most."""
 
 LEAST_RUN = 120
 """A repeated run of fewer characters, about 20 words, stays."""
 
-NEIGHBOURS = 3
-LINES = (4, 6, 9, 14, 20, 30, 60, 120)
+NEIGHBOURS = 2
+LINES = (3, 4, 6, 9, 14, 30, 60, 120)
 """A fingerprint has the first of these numbers of lines that makes ``LEAST_RUN`` characters."""
 
 REACH = 16
@@ -46,7 +46,9 @@ def _once(value: Column, use) -> Column:
 
 
 def _lines(text: str) -> Column:
-    return F.split(text, LINE_END, -1)
+    """The lines of a text. Only long ones are also cut within a sentence."""
+    return F.flatten(F.transform(F.split(text, LINE_END, -1), lambda line: F.when(
+        F.octet_length(line) > LONG_LINE, F.split(line, WORD_END, -1)).otherwise(F.array(line))))
 
 
 def _hash(line: Column) -> Column:
@@ -67,7 +69,7 @@ def _fingerprints(lines: Column, hashes: Column) -> Column:
         first = key.bitwiseAND(F.lit(2**PLACE_BITS - 1)).cast("int")
         size = F.lit(None).cast("int")
         for n in reversed(LINES):
-            size = F.when(F.length(F.array_join(F.slice(lines, first + 1, F.lit(n)), "")) >= LEAST_RUN, n).otherwise(size)
+            size = F.when(F.octet_length(F.array_join(F.slice(lines, first + 1, F.lit(n)), "")) >= LEAST_RUN, n).otherwise(size)
         return _once(F.slice(hashes, first + 1, F.coalesce(size, F.lit(0))), lambda own: F.when(
             F.size(F.array_distinct(own)) * 3 > F.size(own),
             F.struct(F.xxhash64(own).alias("mark"), first.alias("first"), (first + F.size(own)).alias("end"))))
