@@ -58,3 +58,24 @@ def with_previous(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
     joined = local.join(right, cond, "left")
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
     return joined.select(*df.columns, *[prev.getField(c).alias(prefix + c) for c in carry_cols])
+
+
+def steps_reached(actions: DataFrame, session: list[str], order: list[str], page: str, flow: list[int],
+                  chunk: Column) -> DataFrame:
+    """How many pages of ``flow`` each session visits in turn, with any others in between: ``reached``.
+
+    A session's actions are cut into chunks of time. Each chunk becomes a small table that tells, for every
+    number of pages reached before it, how many are reached after it. The tables of neighbouring chunks are
+    applied one after the other, so a very long session is spread over tasks.
+    """
+    start = F.array(*[F.lit(i) for i in range(len(flow) + 1)])
+    wanted = F.array(*[F.lit(p).cast("bigint") for p in flow])
+
+    def visit(reached, at):
+        return F.transform(reached, lambda k: F.when(F.get(wanted, k) == at, k + 1).otherwise(k))
+
+    tables = actions.where(F.col(page).isin(flow)).groupBy(*session, chunk.alias("chunk")) \
+        .agg(F.sort_array(F.collect_list(F.struct(*order, F.col(page).alias("page")))).alias("visits")) \
+        .select(*session, "chunk", F.aggregate("visits.page", start, visit).alias("after"))
+    return tables.groupBy(*session).agg(F.sort_array(F.collect_list(F.struct("chunk", "after"))).alias("chunks")) \
+        .select(*session, F.aggregate("chunks.after", F.lit(0), lambda k, after: F.get(after, k)).alias("reached"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.columns import product_status as decode_status
@@ -14,6 +14,7 @@ from shopflow.operators import ranking
 from shopflow.operators import sequence as seq
 from shopflow.operators import sessions as ses
 from shopflow.operators.joins import broadcast_if_small
+from shopflow.operators.recommend import recommended_products
 from shopflow.plans.actions import READABLE_ACTIONS_SQL
 from shopflow.plans.sessions import SESSION_FILTER_SQL, kept_actions
 from shopflow.sources.tables import read_table
@@ -129,6 +130,36 @@ def page_conversion(spark: SparkSession, tables_dir: str,
                       .alias("rate"))
 
 
+def page_flow_funnel(spark: SparkSession, tables_dir: str, flow: Sequence[int] | str = (1, 2, 3, 4, 5, 6, 7),
+                     start_date=None, end_date=None, start_age=20, end_age=50, **filters) -> DataFrame:
+    """How many sessions get how far through a page flow, with other pages in between."""
+    flow = [int(p) for p in (flow.split(",") if isinstance(flow, str) else flow) if str(p).strip()]
+    actions = kept_actions(spark, tables_dir, ["page_id"], start_date, end_date, start_age=start_age,
+                           end_age=end_age, **filters)
+    reached = seq.steps_reached(actions, ses.SESSION_KEY, ["action_time", "action_id"], "page_id", flow,
+                                seq.minute_chunk("action_time"))
+    counts = reached.groupBy("reached").agg(F.count(F.lit(1)).alias("n"))
+    steps = spark.createDataFrame([(i, p) for i, p in enumerate(flow, 1)], "step int, page_id bigint")
+    per_step = steps.join(F.broadcast(counts), F.col("reached") >= F.col("step"), "left") \
+        .groupBy("step", "page_id").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("session_count"))
+    order = Window.orderBy("step")  # a row for each page of the flow
+
+    def rate(divisor):
+        return F.try_divide(F.col("session_count").cast("double"), F.nullif(divisor, F.lit(0)))
+
+    return per_step.select("step", "page_id", "session_count",
+                           rate(F.lag("session_count").over(order)).alias("step_rate"),
+                           rate(F.first("session_count").over(order)).alias("total_rate"))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str, end_date="2026-03-24", n: int = 10) -> DataFrame:
+    """The ``n`` products each user will most likely click, learned from clicks filed before ``end_date``."""
+    clicks = read_table(spark, tables_dir, "user_visit_action") \
+        .where((F.col("date") < act.date_text(end_date)) & (F.col("click_product_id") != -1)) \
+        .select("action_id", "user_id", F.col("click_product_id").alias("product_id")).distinct()
+    return recommended_products(clicks.drop("action_id"), n)
+
+
 def product_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each product's operating status decoded from its JSON extra information."""
     products = read_table(spark, tables_dir, "product_info")

@@ -6,11 +6,16 @@ write, whole tables are replaced, and database rows are merged on their key.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.functions.columns import parse_local_time
 from shopflow.plans import actions, behaviour, sales, sessions
+from shopflow.session import job_dir
 from shopflow.sources import files, jdbc
+from shopflow.sources.tables import read_table
 
 
 def publish_action_log(spark: SparkSession, tables_dir: str, table_path: str,
@@ -105,3 +110,55 @@ def sessions_from_table(spark: SparkSession, table: str, start_date=None,
         rows = rows.where(F.col("date") <= F.lit(end_date).cast("date"))
     return ses.rollup_sessions(rows.select("session_id", "user_id", "action_time",
                                            "search_keyword", "click_category_id"))
+
+
+def action_load_audit(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Load the raw action log and report, per filed date, what became of its rows.
+
+    Writes the typed actions, the rejected rows and the report under ``folder``, as ``actions``,
+    ``quarantine`` and ``report``. Loading the same log again replaces all three by the same content.
+    The report takes one pass: copies of an action become one row with their number first.
+    """
+    folder = folder or job_dir(spark, "action_load")
+    raw = read_table(spark, tables_dir, "user_visit_action")
+    files.write_partitioned(actions.action_log_conform(spark, tables_dir), os.path.join(folder, "actions"), ["date"])
+    files.write_table(actions.action_quarantine(spark, tables_dir), os.path.join(folder, "quarantine"))
+
+    loaded = raw.select("date", "action_id", "user_id", "city_id", "click_product_id",
+                        parse_local_time("action_time").isNotNull().alias("written")) \
+        .groupBy("date", "action_id", "user_id", "city_id", "click_product_id", "written") \
+        .agg(F.count(F.lit(1)).alias("copies"))
+    for name, key, column in [("user", "user_id", "user_id"), ("city", "city_id", "city_id"),
+                              ("product", "product_id", "click_product_id")]:
+        known = read_table(spark, tables_dir, f"{name}_info").select(F.col(key).alias(f"known_{name}")).distinct()
+        loaded = loaded.join(known, F.col(column) == F.col(f"known_{name}"), "left")
+
+    def unknown(name: str):
+        return F.count_if(F.col("written") & F.col(f"known_{name}").isNull())
+
+    report = loaded.groupBy("date").agg(
+        F.sum("copies").alias("read_count"), F.sum(F.col("copies") - 1).alias("repeat_count"),
+        F.count_if(~F.col("written")).alias("rejected_count"), F.count_if("written").alias("written_count"),
+        unknown("user").alias("unknown_user_count"), unknown("city").alias("unknown_city_count"),
+        F.count_if(F.col("written") & F.col("known_product").isNull() & (F.col("click_product_id") != -1))
+        .alias("unknown_product_count"))
+    files.write_table(report, os.path.join(folder, "report"))
+    return spark.read.parquet(os.path.join(folder, "report"))
+
+
+ACTION_LOAD_AUDIT_SQL = f"""
+WITH rows AS (
+  SELECT date, action_id, count(*) AS copies, any_value(user_id) AS user_id, any_value(city_id) AS city_id,
+         any_value(click_product_id) AS product_id
+  FROM user_visit_action GROUP BY date, action_id),
+readable AS (SELECT DISTINCT action_id FROM ({actions.READABLE_ACTIONS_SQL})),
+marked AS (
+  SELECT r.*, w.action_id IS NOT NULL AS written FROM rows r LEFT JOIN readable w USING (action_id))
+SELECT date, CAST(sum(copies) AS BIGINT) AS read_count, CAST(sum(copies - 1) AS BIGINT) AS repeat_count,
+       count(*) FILTER (NOT written) AS rejected_count, count(*) FILTER (written) AS written_count,
+       count(*) FILTER (written AND user_id NOT IN (SELECT user_id FROM user_info)) AS unknown_user_count,
+       count(*) FILTER (written AND city_id NOT IN (SELECT city_id FROM city_info)) AS unknown_city_count,
+       count(*) FILTER (written AND product_id <> -1 AND product_id NOT IN (SELECT product_id FROM product_info))
+         AS unknown_product_count
+FROM marked GROUP BY date
+"""

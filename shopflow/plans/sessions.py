@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.operators import actions as act
+from shopflow.operators import durations
 from shopflow.operators import sequence as seq
 from shopflow.operators import sessions as ses
 from shopflow.plans.actions import READABLE_ACTIONS_SQL
+from shopflow.session import job_dir
+from shopflow.sources import files
 from shopflow.sources.tables import read_table
 
 ROLLUP_COLUMNS = ["session_id", "user_id", "search_keyword", "click_category_id"]
@@ -80,6 +83,17 @@ def session_rollup(spark: SparkSession, tables_dir: str, start_date=None,
     return sessions_of(spark, tables_dir, start_date, end_date)
 
 
+def visit_length_trend(spark: SparkSession, tables_dir: str, days: int = 7, summaries: str | None = None) -> DataFrame:
+    """Session duration over sliding windows of days.
+
+    One summary for each day is written to the folder ``summaries``; the report reads these only, and
+    ``operators.durations.merged_quantiles`` answers any other range of days from them.
+    """
+    path = summaries or job_dir(spark, "visit_length_summaries")
+    files.write_table(durations.daily_summaries(sessions_of(spark, tables_dir)), path)
+    return durations.sliding_quantiles(spark.read.parquet(path), days)
+
+
 def session_enrich(spark: SparkSession, tables_dir: str, how: str = "inner") -> DataFrame:
     """Sessions with the user's age, profession, sex and city."""
     users = read_table(spark, tables_dir, "user_info")

@@ -16,9 +16,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.operators.ads import expiring_blacklist
 from shopflow.plans.words import count_words
 from shopflow.session import job_dir
-from shopflow.sources.files import write_text_lines
+from shopflow.sources import jdbc
+from shopflow.sources.files import write_table, write_text_lines
 from shopflow.sources.tables import read_table
 from shopflow.streaming import access, ads, words
 
@@ -95,16 +97,36 @@ def ad_stream_blacklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ads.read_output(spark, _ad_outputs(spark, tables_dir, ("blacklist",)), "blacklist")
 
 
+def _ad_counts(spark: SparkSession, tables_dir: str, table: str, refresh_every: int) -> DataFrame:
+    """Run the ad stream from the start with its counts in the database, and read one of the tables."""
+    url, suffix = jdbc_url(spark), f"_{uuid.uuid4().hex[:8]}"
+    ads.run_pipeline(spark, tables_dir, job_dir(spark, "ad_pipeline"), refresh_every=refresh_every, outputs=(),
+                     url=url, table_suffix=suffix)
+    return jdbc.read_table(spark, url, table + suffix)
+
+
 def ad_stream_user_daily_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct clicks per (day, user, ad), as maintained by the ad stream."""
-    work = _ad_outputs(spark, tables_dir, ("user_daily_clicks",))
-    return ads.read_output(spark, work, "user_daily_clicks")
+    """Distinct clicks per (day, user, ad): database counters that every batch adds to."""
+    return _ad_counts(spark, tables_dir, ads.DAILY_TABLE, refresh_every=0)
 
 
 def ad_stream_city_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted clicks per (day, province, city, ad), as maintained by the ad stream."""
-    work = _ad_outputs(spark, tables_dir, ("city_traffic",))
-    return ads.read_output(spark, work, "city_traffic")
+    """Accepted clicks per (day, province, city, ad), kept in a database as the feed grows."""
+    return _ad_counts(spark, tables_dir, ads.TRAFFIC_TABLE, refresh_every=1)
+
+
+def ad_blacklist_expiry(spark: SparkSession, tables_dir: str, threshold: int = 10, days: int = 7,
+                        work: str | None = None) -> DataFrame:
+    """Users who clicked one ad too often, with blocks that lapse, and their rejected clicks.
+
+    The clicks come in as a stream; the blacklist is a table in ``work``. Pass the same folder again to
+    go on with later clicks.
+    """
+    work = work or job_dir(spark, "ad_pipeline")
+    ads.run_pipeline(spark, tables_dir, work, refresh_every=0, outputs=())
+    path = os.path.join(work, "expiring_blacklist")
+    write_table(expiring_blacklist(ads.read_output(spark, work, "clicks"), threshold, days), path)
+    return spark.read.parquet(path)
 
 
 def ad_stream_province_top(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,8 +48,10 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str,
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
                       fmt: str = "parquet") -> None:
     """Write a table partitioned by ``partition_cols``; a rerun replaces only the
-    partitions it writes (dynamic partition overwrite), never the others."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    partitions it writes (dynamic partition overwrite), never the others. Rows are brought
+    together by partition first, in files of about the advised size: a large partition
+    is split over tasks, and a small one is one file."""
+    df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(*partition_cols).format(fmt).save(path)
 
 
@@ -65,7 +67,7 @@ def write_text_lines(df: DataFrame, path: str, column: str = "value") -> None:
 
 def save_catalog_table(df: DataFrame, name: str, partition_cols: Sequence[str] = ()) -> None:
     """Replace a catalog table (Parquet), partitioned when columns are given."""
-    writer = df.write.mode("overwrite").format("parquet")
+    writer = (df.hint("rebalance", *partition_cols) if partition_cols else df).write.mode("overwrite").format("parquet")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.saveAsTable(name)

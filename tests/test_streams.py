@@ -63,6 +63,71 @@ def test_upsert_twice_leaves_rows_once(spark):
     assert got == {"it's": 5, 'say "hi"': 1}
 
 
+def test_missing_keys_match_and_complete_tables_lose_old_rows(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    rows = spark.createDataFrame([("a", None, 1), (None, None, 2), ("b", "x", 3)], "k string, city string, n bigint")
+    for _ in range(2):
+        jdbc.upsert(rows, url, "traffic", ["k", "city"])
+    assert sorted(r.n for r in jdbc.read_table(spark, url, "traffic").collect()) == [1, 2, 3]
+    jdbc.upsert(rows.where("n > 1"), url, "traffic", ["k", "city"], complete=True)
+    assert sorted(r.n for r in jdbc.read_table(spark, url, "traffic").collect()) == [2, 3]
+
+
+def test_counts_of_a_batch_are_added_once(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    schema = "city string, ad bigint, n bigint"
+    changes = [[("a", 1, 5), (None, 1, 2)], [("a", 1, -5), (None, 1, 3), (None, 2, 1)]]
+    for batch_id, rows in enumerate(changes):
+        added = [jdbc.add_counts(spark.createDataFrame(rows, schema), url, "counts", ["city", "ad"], "n", batch_id)
+                 for _ in range(2)]
+        assert added == [True, False]
+    got = {(r.city, r.ad): r.n for r in jdbc.read_table(spark, url, "counts").collect()}
+    assert got == {(None, 1): 5, (None, 2): 1}
+
+
+def test_statements_quote_names_as_the_database_does():
+    delete, insert = jdbc.upsert_statements("t", "s", ["day", "n"], ["day"], "`")
+    assert delete == ("DELETE FROM t WHERE EXISTS (SELECT 1 FROM s WHERE "
+                      "(t.`day` = s.`day` OR (t.`day` IS NULL AND s.`day` IS NULL)))")
+    assert insert == "INSERT INTO t (`day`, `n`) SELECT `day`, `n` FROM s"
+    assert '"' not in "".join(jdbc.addition_statements("t", "s", ["day"], "n", "`"))
+    assert jdbc.quoted('a"b', '"') == '"a""b"'
+    assert jdbc.key_string_type("jdbc:mysql://host/db") != jdbc.key_string_type("jdbc:derby:memory:x")
+
+
+def test_database_counts_survive_failures(spark, scratch, monkeypatch):
+    """Five batches of made-up clicks; exports fail before and after they reached the database."""
+    feed = spark.createDataFrame(click_rows(), AD_CLICK_LOG)
+    src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    add, calls = jdbc.add_counts, []
+
+    def failing(*args, **kwargs):
+        calls.append(args[2])
+        if len(calls) % 4 == 1:
+            raise OSError("lost before")
+        result = add(*args, **kwargs)
+        if len(calls) % 4 == 3:
+            raise OSError("lost after")
+        return result
+
+    monkeypatch.setattr(jdbc, "add_counts", failing)
+    for part in feed_slices(feed, "arrival_time", 5):
+        append_slice(part, os.path.join(src, "ad_click_log.parquet"))
+        for _ in range(9):
+            try:
+                ads.run_pipeline(spark, src, work, url=url)
+                break
+            except Exception as error:
+                assert "lost" in str(error)
+    batch = os.path.join(scratch, "batch")
+    feed.write.parquet(os.path.join(batch, "ad_click_log.parquet"))
+    for table, want in [(ads.TRAFFIC_TABLE, ad_jobs.ad_city_traffic(spark, batch)),
+                        (ads.DAILY_TABLE, ad_jobs.ad_user_daily_clicks(spark, batch))]:
+        assert as_counter(jdbc.read_table(spark, url, table), want.columns) == as_counter(want, want.columns)
+    assert len(calls) > 10
+
+
 def test_blacklist_filter_on_malformed_lines(spark, scratch):
     t0 = dt.datetime(2026, 3, 15)
     # access lines are made up for the test
