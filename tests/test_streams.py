@@ -76,23 +76,21 @@ def test_missing_keys_match_and_complete_tables_lose_old_rows(spark):
 def test_counts_of_a_batch_are_added_once(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     schema = "city string, ad bigint, n bigint"
-    changes = [[("a", 1, 5), (None, 1, 2)], [("a", 1, -5), (None, 1, 3), (None, 2, 1)]]
+    changes = [[("a", 1, 5), ("a ", 1, 4), (None, 1, 2)], [("a", 1, -5), (None, 1, 3), (None, 2, 1)]]
     for batch_id, rows in enumerate(changes):
         added = [jdbc.add_counts(spark.createDataFrame(rows, schema), url, "counts", ["city", "ad"], "n", batch_id)
                  for _ in range(2)]
         assert added == [True, False]
     got = {(r.city, r.ad): r.n for r in jdbc.read_table(spark, url, "counts").collect()}
-    assert got == {(None, 1): 5, (None, 2): 1}
+    assert got == {("a ", 1): 4, (None, 1): 5, (None, 2): 1}
 
 
 def test_statements_quote_names_as_the_database_does():
-    delete, insert = jdbc.upsert_statements("t", "s", ["day", "n"], ["day"], "`")
-    assert delete == ("DELETE FROM t WHERE EXISTS (SELECT 1 FROM s WHERE "
-                      "(t.`day` = s.`day` OR (t.`day` IS NULL AND s.`day` IS NULL)))")
-    assert insert == "INSERT INTO t (`day`, `n`) SELECT `day`, `n` FROM s"
-    assert '"' not in "".join(jdbc.addition_statements("t", "s", ["day"], "n", "`"))
+    delete, insert = jdbc.upsert_statements("t", "s", ["day", "n"], "`")
+    assert delete == "DELETE FROM t WHERE `row_key` IN (SELECT `row_key` FROM s)"
+    assert insert == "INSERT INTO t (`day`, `n`, `row_key`) SELECT `day`, `n`, `row_key` FROM s"
+    assert '"' not in "".join(jdbc.addition_statements("t", "s", ["day", "n"], "n", "`"))
     assert jdbc.quoted('a"b', '"') == '"a""b"'
-    assert jdbc.key_string_type("jdbc:mysql://host/db") != jdbc.key_string_type("jdbc:derby:memory:x")
 
 
 def test_database_counts_survive_failures(spark, scratch, monkeypatch):
