@@ -40,7 +40,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """
     key = F.struct("doc_id", F.hash("text").alias("text_hash"))
     dropped = near_duplicates.near_duplicates(docs.select(key.alias("doc_id"), "text")).where("not kept") \
-        .select(F.col("doc_id.doc_id").alias("dropped_id"), F.col("doc_id.text_hash").alias("dropped_hash")).distinct()
+        .select(F.col("doc_id.doc_id").alias("dropped_id"), F.col("doc_id.text_hash").alias("dropped_hash"))
+    # As a table its size is known before the join, so texts are only shuffled where it is large.
+    dropped = stored(dropped, "near-duplicate-ids")
     rows = docs.select(F.struct(*docs.columns).alias("row"))
     return rows.join(dropped, F.col("row.doc_id").eqNullSafe(F.col("dropped_id"))
                      & (F.hash("row.text") == F.col("dropped_hash")), "left_anti").select("row.*")
