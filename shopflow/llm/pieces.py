@@ -26,8 +26,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 """Stands for a space inside the model."""
 
-KEPT_WORDS = 500_000
-KEPT_PAIRS = 500_000
+KEPT_WORDS = 250_000
+KEPT_PAIRS = 250_000
 BLOCK = 1_000_000
 """About so many characters of a text are cut into parts at once."""
 
