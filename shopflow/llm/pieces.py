@@ -164,8 +164,19 @@ def encoded_documents(docs: DataFrame, model_path: str) -> DataFrame:
     A null text counts as an empty one, which has the begin and end id only. Each row is encoded by
     itself, so repeated rows give repeated results. Other columns are not read.
     """
-    encode, decode = piece_columns(model_path)
-    return docs.select("doc_id", encode("text").alias("ids")).withColumn("decoded", decode("ids"))
+    with open(model_path, "rb") as file:
+        model = file.read()
+
+    # One function for both, so that a task needs one Python worker and one copy of the model.
+    @F.arrow_udf("struct<ids:binary,decoded:string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _kept(model)
+        for texts in batches:
+            ids = [encoder.encode(text.as_py() or "") for text in texts]
+            decoded = pa.array((encoder.processor.decode(array("I", i).tolist()) for i in ids), pa.string())
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], names=["ids", "decoded"])
+
+    return docs.select("doc_id", both("text").alias("pieces")).select("doc_id", "pieces.*")
 
 
 def round_trips(docs: DataFrame, model_path: str) -> DataFrame:

@@ -47,3 +47,10 @@ def test_round_trips_of_odd_documents(spark, processor):
     got = pieces.round_trips(docs, pieces.default_model()).collect()
     assert sorted((str(r.doc_id), *r[1:]) for r in got) == sorted(want)
     assert pieces.round_trips(docs.limit(0), pieces.default_model()).collect() == []
+
+
+def test_ids_and_texts_can_be_turned_into_each_other(spark):
+    encode, decode = pieces.piece_columns(pieces.default_model())
+    docs = spark.createDataFrame([("Two words.",), ("",), (None,)], "text string").coalesce(1)
+    got = docs.select(encode("text").alias("ids")).select("ids", decode("ids").alias("text")).collect()
+    assert [r.text for r in got] == ["Two words.", "", ""] and [len(r.ids) for r in got][1:] == [8, 8]
