@@ -29,7 +29,7 @@ LEAST_RUN = 120
 """A repeated run of fewer characters, about 20 words, stays."""
 
 NEIGHBOURS = 2
-LINES = (3, 4, 6, 9, 14, 30, 60, 120)
+LINES = (4, 6, 9, 14, 30, 60, 120)
 """A fingerprint has the first of these numbers of lines that makes ``LEAST_RUN`` characters."""
 
 REACH = 16
