@@ -16,13 +16,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators.ads import expiring_blacklist
+from shopflow.operators.ads import expiring_blacklist, heavy_clickers
+from shopflow.plans.sessions import SESSIONS_SQL
 from shopflow.plans.words import count_words
 from shopflow.session import job_dir
 from shopflow.sources import jdbc
 from shopflow.sources.files import write_table, write_text_lines
 from shopflow.sources.tables import read_table
-from shopflow.streaming import access, ads, words
+from shopflow.streaming import access, ads, sessions, words
 
 JDBC_URL_CONF = "spark.shopflow.jdbc.url"
 
@@ -129,6 +130,24 @@ def ad_blacklist_expiry(spark: SparkSession, tables_dir: str, threshold: int = 1
     return spark.read.parquet(path)
 
 
+def ad_heavy_clickers(spark: SparkSession, tables_dir: str, share: float = 0.01, work: str | None = None) -> DataFrame:
+    """Users who make up a large share of an ad's clicks, a sign of click fraud, from summaries of each batch.
+
+    Pass the same folder ``work`` again to go on with later clicks.
+    """
+    return heavy_clickers(ads.sketch_clickers(spark, tables_dir, work or job_dir(spark, "ad_clickers"), share), share)
+
+
+def live_sessions(spark: SparkSession, tables_dir: str, pause: int = 30, work: str | None = None) -> DataFrame:
+    """Sessions as the action log comes in, ``closed`` once the user has paused for over ``pause`` minutes.
+
+    Pass the same folder ``work`` again to go on with later actions.
+    """
+    work = work or job_dir(spark, "live_sessions")
+    sessions.follow_sessions(spark, tables_dir, work, pause)
+    return sessions.followed_sessions(spark, work, pause)
+
+
 def ad_stream_province_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three ads per (day, province), as maintained by the ad stream."""
     work = _ad_outputs(spark, tables_dir, ("province_top",))
@@ -188,3 +207,9 @@ WHERE NOT EXISTS (
   SELECT 1 FROM name_blacklist b
   WHERE b.blocked AND strpos(a.value, ',') > 0 AND b.name = split_part(a.value, ',', 2))
 """
+
+LIVE_SESSIONS_SQL = f"""
+SELECT session_id, user_id, start_time, end_time, visit_length, step_length,
+       end_time + INTERVAL 30 MINUTE < max(end_time) OVER () AS closed
+FROM ({SESSIONS_SQL}) s
+"""
