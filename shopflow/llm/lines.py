@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.llm.columns import once
 from shopflow.llm.storage import stored
 
 OTHER_MARKS = "։،؛؟۔।॥၊။።။…、。！，：；？"
@@ -40,11 +41,6 @@ BROADCAST_BYTES = 64 << 20
 KEY = ["doc_id", "text_hash"]
 
 
-def _once(value: Column, use) -> Column:
-    """``use(value)``, with the value computed once and not for each element that ``use`` looks at."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _lines(text: str) -> Column:
     """The lines of a text. Only long ones are also cut within a sentence."""
     return F.flatten(F.transform(F.split(text, LINE_END, -1), lambda line: F.when(
@@ -70,13 +66,13 @@ def _fingerprints(lines: Column, hashes: Column) -> Column:
         size = F.lit(None).cast("int")
         for n in reversed(LINES):
             size = F.when(F.octet_length(F.array_join(F.slice(lines, first + 1, F.lit(n)), "")) >= LEAST_RUN, n).otherwise(size)
-        return _once(F.slice(hashes, first + 1, F.coalesce(size, F.lit(0))), lambda own: F.when(
+        return once(F.slice(hashes, first + 1, F.coalesce(size, F.lit(0))), lambda own: F.when(
             F.size(F.array_distinct(own)) * 3 > F.size(own),
             F.struct(F.xxhash64(own).alias("mark"), first.alias("first"), (first + F.size(own)).alias("end"))))
 
     # The place in the lower bits parts equal hashes, and tells where the smallest one stands.
     keys = F.transform(hashes, lambda h, i: h.bitwiseAND(F.lit(-2**PLACE_BITS)).bitwiseOR(i.cast("long")))
-    smallest = _once(keys, lambda keys: F.array_distinct(F.transform(
+    smallest = once(keys, lambda keys: F.array_distinct(F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(keys) - NEIGHBOURS + 1, F.lit(1))),
         lambda i: F.array_min(F.slice(keys, i, F.lit(NEIGHBOURS))))))
     return F.array_compact(F.transform(smallest, window))
@@ -85,7 +81,7 @@ def _fingerprints(lines: Column, hashes: Column) -> Column:
 def _hashed(docs: DataFrame) -> DataFrame:
     """Each text's fingerprints, and a short hash of each line to extend matches by."""
     texts = docs.where("text is not null").select("doc_id", F.hash("text").alias("text_hash"), _lines("text").alias("lines"))
-    found = _once(F.col("lines"), lambda lines: _once(F.transform(lines, _hash), lambda hashes: F.struct(
+    found = once(F.col("lines"), lambda lines: once(F.transform(lines, _hash), lambda hashes: F.struct(
         F.transform(hashes, _short).alias("hashes"), _fingerprints(lines, hashes).alias("marks"))))
     return texts.select(*KEY, found.alias("found")).select(*KEY, "found.*")
 
@@ -151,7 +147,7 @@ def _without(lines: Column, runs: Column) -> Column:
             return F.array_join(F.slice(lines, start + 1, F.greatest(stop - start, F.lit(0))), "")
         return F.array_join(F.transform(F.sequence(F.lit(0), F.size(runs)), between), "")
 
-    return _once(F.transform(runs, extended), kept)
+    return once(F.transform(runs, extended), kept)
 
 
 def without_repeated_lines(docs: DataFrame, keep_emptied: bool = True) -> DataFrame:
@@ -168,7 +164,7 @@ def without_repeated_lines(docs: DataFrame, keep_emptied: bool = True) -> DataFr
     rows = docs.select(F.struct(*docs.columns).alias("row"))
     same = (F.hash("row.text") == F.col("run_hash")) & F.col("row.doc_id").eqNullSafe(F.col("run_id"))
     text = F.when(F.col("runs").isNull(), F.col("row.text")) \
-        .otherwise(_once(_lines("row.text"), lambda lines: _without(lines, F.col("runs"))))
+        .otherwise(once(_lines("row.text"), lambda lines: _without(lines, F.col("runs"))))
     found = rows.join(F.broadcast(runs) if (size or 0) <= BROADCAST_BYTES else runs, same, "left") \
         .select("row", F.col("runs").isNotNull().alias("cut"), F.explode_outer(F.array(text)).alias("left"))
     if not keep_emptied:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.llm.columns import once
+
 ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
@@ -52,44 +54,52 @@ def _spans(kind: str, pattern: str) -> Column:
     return F.when(F.col("text").rlike(pattern), F.aggregate(pairs, start, step, lambda s: s["spans"])).otherwise(empty)
 
 
-def window_entropy(text: Column, characters: str, window: int = WINDOW) -> Column:
+def window_entropy(text: Column, characters: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits per character, of any ``window`` characters in a row.
 
     The counts of ``characters`` are carried from window to window: one character comes in and one
-    goes out, and only their two terms c * log2(c) of the entropy change.
+    goes out, and only their two terms c * log2(c) of the entropy change. So time is in proportion to
+    the length of the text.
     """
     def term(count):
         return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
 
-    def step(state, i):
-        counts = state["counts"]
-        new = F.instr(F.lit(characters), F.substring(text, i, F.lit(1)))
-        old = F.when(i > window, F.instr(F.lit(characters), F.substring(text, i - window, F.lit(1)))).otherwise(0)
-        more, fewer = F.get(counts, new - 1), F.coalesce(F.get(counts, old - 1), F.lit(0))
-        total = state["total"] + F.when(new == old, 0.0).otherwise(
-            term(more + 1) - term(more) + F.when(old > 0, term(fewer - 1) - term(fewer)).otherwise(0.0))
-        moved = F.transform(counts, lambda c, j: c + (j == new - 1).cast("int") - (j == old - 1).cast("int"))
+    def step(state, at):
+        counts, new, old = state["counts"], at["new"], at["old"]
+        more, fewer = F.get(counts, new), F.get(counts, old)
+        change = term(more + 1) - term(more) + F.when(old >= 0, term(fewer - 1) - term(fewer)).otherwise(0.0)
+        total = state["total"] + F.when(new == old, 0.0).otherwise(change)
+        moved = F.when(new == old, counts).otherwise(
+            F.transform(counts, lambda c, j: F.when(j == new, c + 1).when(j == old, c - 1).otherwise(c)))
         return F.struct(moved.alias("counts"), total.alias("total"),
-                        F.when(i >= window, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
+                        F.when(at["full"], F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
+
+    def highest(given):
+        places = F.transform(F.split(given["text"], ""), lambda c: F.instr(given["characters"], c) - 1)
+        steps = once(places, lambda places: F.transform(places, lambda new, i: F.struct(
+            new.alias("new"), F.coalesce(F.get(places, i - window), F.lit(-1)).alias("old"), (i >= window - 1).alias("full"))))
+        start = F.struct(F.array_repeat(F.lit(0), F.length(given["characters"])).alias("counts"), F.lit(0.0).alias("total"),
+                         F.lit(float("inf")).alias("least"))
+        return F.aggregate(steps, start, step, lambda state: F.log2(F.lit(float(window))) - state["least"] / window)
 
-    start = F.struct(F.array_repeat(F.lit(0), len(characters)).alias("counts"), F.lit(0.0).alias("total"),
-                     F.lit(float("inf")).alias("least"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(text)), start, step,
-                       lambda state: F.log2(F.lit(float(window))) - state["least"] / window)
+    return once(F.struct(text.alias("text"), characters.alias("characters")), highest)
 
 
 def _random(text: Column) -> Column:
     """Whether a candidate has letters and digits, is not on the allow-list, and has a window with
-    the entropy that its character class asks for."""
-    entropy = window_entropy(text, CLASSES[-1][0])
-    least = F.lit(CLASSES[-1][1])
-    for characters, bits in reversed(CLASSES[:-1]):
-        least = F.when(F.translate(text, characters, "") == "", bits).otherwise(least)
+    the entropy that its character class asks for. Only characters of the class are counted."""
+    def in_class(value):
+        chosen = F.lit(value(CLASSES[-1]))
+        for own in reversed(CLASSES[:-1]):
+            chosen = F.when(F.translate(text, own[0], "") == "", value(own)).otherwise(chosen)
+        return chosen
+
+    enough = window_entropy(text, in_class(lambda c: c[0])) >= in_class(lambda c: c[1])
     mixed = text.rlike("[0-9]") & text.rlike("[A-Za-z]")
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | text.rlike(pattern)
-    return F.when(mixed & ~allowed, entropy >= least).otherwise(False)
+    return F.when(mixed & ~allowed, enough).otherwise(False)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -98,7 +108,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     A secret has ``start`` and ``end`` (exclusive) in code points, ``kind`` and ``text``. The kinds are
     ``assign`` (a value of 12 or more characters given to a name such as password), ``access`` (an access
     key id), ``hex`` (16 or more hexadecimal digits) and ``entropy`` (a random-looking string that
-    overlaps none of the others). A null text has none.
+    overlaps none of the others). A null text has none, and repeated rows each get their own result.
     """
     long_enough = F.filter(_spans("assign", ASSIGNED), lambda s: F.length(
         F.regexp_extract(s["text"], ASSIGNED, 2)) >= LEAST_ASSIGNED)
