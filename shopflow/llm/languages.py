@@ -24,6 +24,9 @@ TRAINING_DOCUMENTS = 1000
 """At most so many documents of each language are learned from. Up to 1000, Spark drops the rest
 before the shuffle, so a common language does not gather in one task."""
 
+TRIPLES_AT_ONCE = 1 << 15
+"""Vectors of so many different triples are in memory at a time; large alphabets have many more."""
+
 UNKNOWN = "und"
 PREDICTION = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])
 
@@ -65,16 +68,20 @@ def document_vectors(texts: pa.Array) -> np.ndarray:
     else:
         distinct, index = np.unique(triples, return_inverse=True)
     table = np.stack([_letter_vector(c) for c in (32, *letters)])
-    bound = np.roll(table, 2, axis=1)[distinct // size ** 2] * np.roll(table, 1, axis=1)[distinct // size % size]
-    bound *= table[distinct % size]
     out = np.zeros((len(encoded), DIMENSIONS), np.float32)
     starts = np.searchsorted(text, np.arange(len(encoded) + 1))
-    for row, (first, last) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist())):
-        if first < last:
-            own, counts = np.unique(index[first:last], return_counts=True)
-            total = counts.astype(np.float32) @ bound[own].astype(np.float32)
-            out[row] = total / max(float(np.linalg.norm(total)), 1e-9)
-    return out
+    counted = {row: np.unique(index[first:last], return_counts=True)
+               for row, (first, last) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist())) if first < last}
+    for begin in range(0, len(distinct), TRIPLES_AT_ONCE):
+        some = distinct[begin:begin + TRIPLES_AT_ONCE]
+        bound = np.roll(table, 2, axis=1)[some // size ** 2]
+        bound *= np.roll(table, 1, axis=1)[some // size % size]
+        bound *= table[some % size]
+        for row, (own, counts) in counted.items():
+            first, last = np.searchsorted(own, [begin, begin + len(some)])
+            if first < last:
+                out[row] += counts[first:last].astype(np.float32) @ bound[own[first:last] - begin].astype(np.float32)
+    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
 def fit(docs: DataFrame, fit_on: Column | str = "true") -> Profiles:
