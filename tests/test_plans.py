@@ -50,3 +50,8 @@ def test_previous_row_window_is_cut_into_chunks(spark, sf001):
     plan = plan_of(sessions.session_action_gaps(spark, sf001))
     windows = [line for line in plan.splitlines() if "Window [lag" in line]
     assert windows and all("_chunk" in line for line in windows)
+
+
+def test_copies_of_actions_are_looked_for_after_the_shuffle(spark, sf001):
+    before_shuffle = plan_of(actions.dedupe_actions(spark, sf001)).split("Exchange")[-1]
+    assert "FileScan" in before_shuffle and "Aggregate" not in before_shuffle
