@@ -55,3 +55,8 @@ def test_previous_row_window_is_cut_into_chunks(spark, sf001):
 def test_copies_of_actions_are_looked_for_after_the_shuffle(spark, sf001):
     before_shuffle = plan_of(actions.dedupe_actions(spark, sf001)).split("Exchange")[-1]
     assert "FileScan" in before_shuffle and "Aggregate" not in before_shuffle
+
+
+def test_copies_of_typed_actions_are_looked_for_after_the_shuffle(spark, sf001):
+    before_shuffle = plan_of(actions.action_log_conform(spark, sf001)).split("Exchange")[-1]
+    assert "FileScan" in before_shuffle and "Aggregate" not in before_shuffle
