@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.columns import parse_local_time
+from shopflow.operators.actions import counted_actions
 from shopflow.plans import actions, behaviour, sales, sessions
 from shopflow.session import job_dir
 from shopflow.sources import files, jdbc
@@ -124,10 +125,8 @@ def action_load_audit(spark: SparkSession, tables_dir: str, folder: str | None =
     files.write_partitioned(actions.action_log_conform(spark, tables_dir), os.path.join(folder, "actions"), ["date"])
     files.write_table(actions.action_quarantine(spark, tables_dir), os.path.join(folder, "quarantine"))
 
-    loaded = raw.select("date", "action_id", "user_id", "city_id", "click_product_id",
-                        parse_local_time("action_time").isNotNull().alias("written")) \
-        .groupBy("date", "action_id", "user_id", "city_id", "click_product_id", "written") \
-        .agg(F.count(F.lit(1)).alias("copies"))
+    loaded = counted_actions(raw.select("date", "action_id", "user_id", "city_id", "click_product_id",
+                                        parse_local_time("action_time").isNotNull().alias("written")))
     for name, key, column in [("user", "user_id", "user_id"), ("city", "city_id", "city_id"),
                               ("product", "product_id", "click_product_id")]:
         known = read_table(spark, tables_dir, f"{name}_info").select(F.col(key).alias(f"known_{name}")).distinct()

@@ -2,6 +2,7 @@
 row work stays in the JVM."""
 
 from shopflow.operators import ads as ad_ops
+from shopflow.operators.actions import counted_actions
 from shopflow.plans import actions, behaviour, sessions
 from shopflow.sources.tables import read_table
 
@@ -60,3 +61,10 @@ def test_copies_of_actions_are_looked_for_after_the_shuffle(spark, sf001):
 def test_copies_of_typed_actions_are_looked_for_after_the_shuffle(spark, sf001):
     before_shuffle = plan_of(actions.action_log_conform(spark, sf001)).split("Exchange")[-1]
     assert "FileScan" in before_shuffle and "Aggregate" not in before_shuffle
+
+
+def test_deliveries_are_counted_after_the_shuffle(spark, sf001):
+    counted = counted_actions(read_table(spark, sf001, "user_visit_action").select("date", "action_id"))
+    before_shuffle = plan_of(counted).split("Exchange")[-1]
+    assert "FileScan" in before_shuffle and "Aggregate" not in before_shuffle
+    assert {r.copies for r in counted.collect()} == {1, 2}
