@@ -3,11 +3,9 @@
 ``with_previous`` attaches to every row the values of the row before it in its group
 (for example the previous action of a session). A plain window over the group would
 send a whole group to one task, and one crawler session can hold a large share of
-all rows. Here the group is cut into chunks (by default one chunk per minute of the
-order time); the window runs per chunk, and the first row of each chunk takes the
-last row of the nearest earlier chunk, found from a per-chunk summary that is much
-smaller than the rows. Both the summary aggregate and the final join reuse the
-window's partitioning on (group, chunk), so the rows are shuffled once.
+all rows. Here the group is cut into chunks of time and the window runs per chunk. Only
+the first and last row of each chunk are shuffled again, to a window over the group that
+gives each first row the last row of the chunk before.
 """
 
 from __future__ import annotations
@@ -18,46 +16,42 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def minute_chunk(ts: str) -> Column:
-    """Chunk id for a timestamp_ntz column: whole minutes since the epoch."""
+def minute_chunk(ts: str, minutes: int = 1) -> Column:
+    """Chunk id for a timestamp_ntz column: whole spans of ``minutes`` since the epoch."""
     return F.floor(F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"),
-                                    F.col(ts)) / 60).cast("bigint")
+                                    F.col(ts)) / (60 * minutes)).cast("bigint")
 
 
 def with_previous(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                  carry_cols: Sequence[str], chunk: Column, prefix: str = "prev_") -> DataFrame:
+                  carry_cols: Sequence[str], chunk: Column, prefix: str = "prev_", distinct: bool = False) -> DataFrame:
     """Add ``prefix + c`` for each carried column: its value on the previous row.
 
     Rows are ordered by ``order_cols`` within ``group_cols``; ``chunk`` must be a
     non-decreasing function of that order (such as the minute of the order time). The
-    first row of a group gets NULLs.
+    first row of a group gets NULLs. With ``distinct``, copies of a row are dropped first,
+    by the same sort.
     """
-    group_cols, order_cols, carry_cols = list(group_cols), list(order_cols), list(carry_cols)
-    fields = list(dict.fromkeys(order_cols + carry_cols))
-    row = F.struct(*fields)
-    chunked = df.withColumn("_chunk", chunk)
-    in_chunk = Window.partitionBy(*group_cols, "_chunk").orderBy(*order_cols)
-    local = chunked.withColumn("_prev", F.lag(row).over(in_chunk)) \
+    carried = F.struct(*carry_cols)
+    # Both parts below sort the chunk anew, so rows that tie are put in order by their other columns.
+    order = list(dict.fromkeys([*order_cols, *[c for c in df.columns if c not in group_cols]]))
+    in_chunk = Window.partitionBy(*group_cols, "_chunk").orderBy(*order)
+    local = df.withColumn("_chunk", chunk)
+    if distinct:
+        # Sorted by all columns, copies follow each other: no table of all rows is needed to find them.
+        row = F.struct(*order)
+        local = local.withColumn("_is_copy", row.eqNullSafe(F.lag(row).over(in_chunk))).where(~F.col("_is_copy"))
+    local = local.withColumn("_prev", F.lag(carried).over(in_chunk)) \
         .withColumn("_is_last", F.lead(F.lit(1)).over(in_chunk).isNull())
+    is_first = F.col("_prev").isNull()
 
-    # The last row of each chunk comes out of the same window (one row per chunk); a
-    # window over those rows, per group, hands each chunk the last row of the chunk
-    # before it.
-    last = local.where("_is_last").select(*group_cols, "_chunk", row.alias("_last"))
-    by_chunk = Window.partitionBy(*group_cols).orderBy("_chunk")
-    carry_in = last.select(*group_cols, "_chunk", F.lag("_last").over(by_chunk).alias("_carry"))
-
-    # A NULL-safe join keeps groups with NULL keys whole, and (unlike a plain equi-join)
-    # adds no not-null filters to one side only, so both sides read the same shuffle.
-    keys = [*group_cols, "_chunk"]
-    right = carry_in.select(*[F.col(k).alias(f"_r{i}") for i, k in enumerate(keys)], "_carry")
-    cond = None
-    for i, k in enumerate(keys):
-        c = local[k].eqNullSafe(right[f"_r{i}"])
-        cond = c if cond is None else cond & c
-    joined = local.join(right, cond, "left")
-    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
-    return joined.select(*df.columns, *[prev.getField(c).alias(prefix + c) for c in carry_cols])
+    across = Window.partitionBy(*group_cols).orderBy("_chunk", F.desc(is_first))
+    firsts = local.where(is_first | F.col("_is_last")) \
+        .withColumn("_before", F.lag(carried).over(across)).where(is_first)
+
+    def linked(rows: DataFrame, prev: str) -> DataFrame:
+        return rows.select(*df.columns, *[F.col(prev).getField(c).alias(prefix + c) for c in carry_cols])
+
+    return linked(local.where(~is_first), "_prev").unionAll(linked(firsts, "_before"))
 
 
 def steps_reached(actions: DataFrame, session: list[str], order: list[str], page: str, flow: list[int],

@@ -110,8 +110,8 @@ def page_conversion(spark: SparkSession, tables_dir: str,
     hops = list(dict.fromkeys(zip(flow, flow[1:])))
     actions = kept_actions(spark, tables_dir, ["page_id"], start_date, end_date, start_age=start_age,
                            end_age=end_age, **filters)
-    linked = seq.with_previous(actions, ses.SESSION_KEY, ["action_time", "action_id"],
-                               ["page_id"], seq.minute_chunk("action_time"))
+    linked = seq.with_previous(actions.select(*ses.SESSION_KEY, "action_time", "action_id", "page_id"), ses.SESSION_KEY,
+                               ["action_time", "action_id"], ["page_id"], seq.minute_chunk("action_time", 10))
     # One small count by pair of pages gives both hops and views, so the log is read once.
     sides = F.array(F.struct(F.col("prev_page_id").alias("from_page"), F.col("page_id").alias("next")),
                     F.struct(F.col("page_id").alias("from_page"), F.lit(None).cast("bigint").alias("next")))

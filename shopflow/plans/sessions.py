@@ -249,9 +249,9 @@ def session_page_path(spark: SparkSession, tables_dir: str) -> DataFrame:
 def session_action_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds from each action to the previous action of its session."""
     raw = read_table(spark, tables_dir, "user_visit_action")
-    actions = act.readable_actions(raw, ["session_id", "user_id"])
+    actions = act.readable_deliveries(raw, ["session_id", "user_id"])
     linked = seq.with_previous(actions, ses.SESSION_KEY, ["action_time", "action_id"],
-                               ["action_time"], seq.minute_chunk("action_time"))
+                               ["action_time"], seq.minute_chunk("action_time", 10), distinct=True)
     return linked.select("action_id", "session_id", "user_id", "action_time",
                          F.timestamp_diff("SECOND", "prev_action_time", "action_time")
                          .alias("gap_seconds"))

@@ -68,3 +68,11 @@ def test_deliveries_are_counted_after_the_shuffle(spark, sf001):
     before_shuffle = plan_of(counted).split("Exchange")[-1]
     assert "FileScan" in before_shuffle and "Aggregate" not in before_shuffle
     assert {r.copies for r in counted.collect()} == {1, 2}
+
+
+def test_previous_action_takes_one_shuffle_of_the_log_and_one_of_chunk_ends(spark, sf001):
+    gaps = sessions.session_action_gaps(spark, sf001)
+    gaps.collect()
+    shuffles = [line for line in plan_of(gaps).split("Initial Plan")[0].splitlines()
+                if "Exchange hashpartitioning" in line and "ReusedExchange" not in line]
+    assert len(shuffles) == 2

@@ -181,6 +181,16 @@ def test_with_previous_matches_a_plain_window(spark):
     assert got == expected
 
 
+def test_with_previous_drops_copies_and_keeps_ties_and_missing_keys(spark):
+    rows = [(None, 5, "a"), (None, 5, "b"), (None, 5, "b"), (None, 17, "c"), (None, 17, "c"), (None, 41, "d"),
+            ("x", 3, "e"), ("x", 4, "f"), ("x", 30, None), ("x", 31, "g")]
+    df = spark.createDataFrame(rows, "grp string, at int, name string").repartition(5)
+    linked = seq.with_previous(df, ["grp"], ["at"], ["name"], F.floor(F.col("at") / 10), distinct=True)
+    assert sorted(map(str, map(tuple, linked.collect()))) == sorted(map(str, [
+        (None, 5, "a", None), (None, 5, "b", "a"), (None, 17, "c", "b"), (None, 41, "d", "c"),
+        ("x", 3, "e", None), ("x", 4, "f", "e"), ("x", 30, None, "f"), ("x", 31, "g", None)]))
+
+
 def test_top_search_keywords_brute_force(spark, sf001):
     import unicodedata
     raw = pd.read_parquet(os.path.join(sf001, "user_visit_action.parquet"))
