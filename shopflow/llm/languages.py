@@ -99,7 +99,7 @@ def fit(docs: DataFrame, fit_on: Column | str = "true") -> Profiles:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             done = 0
-            for texts in text_slices(batch.column("text"), 4 << 20):
+            for texts in text_slices(batch.column("text")):
                 vectors = document_vectors(texts)
                 for language, vector in zip(batch.column("language").slice(done).to_pylist(), vectors):
                     totals[language] = totals.get(language, 0) + vector.astype(np.float64)
@@ -145,7 +145,7 @@ def language(docs: DataFrame, profiles: Profiles):
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = Profiles(**shared.value)
         for batch in batches:
-            parts = [_predict(texts, own) for texts in text_slices(batch, 4 << 20)]
+            parts = [_predict(texts, own) for texts in text_slices(batch)]
             yield pa.concat_arrays(parts or [_predict(pa.array([], pa.string()), own)])
     return predict
 

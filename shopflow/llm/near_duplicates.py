@@ -119,12 +119,12 @@ def shared_shingles(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa
     for left, right in batches:
         counts = np.zeros(len(left), np.int64)
         done = 0
-        for part in text_slices(left, 4 << 20):
+        for part in text_slices(left):
             a = part.dictionary_encode()  # one text often meets many others in a row
             a_sets, a_starts = shingle_sets(a.dictionary)
             codes = a.indices.to_numpy()
             inner = done
-            for other in text_slices(right.slice(done, len(part)), 4 << 20):
+            for other in text_slices(right.slice(done, len(part))):
                 b_sets, b_starts = shingle_sets(other)
                 for i in range(len(other)):
                     x = codes[inner - done + i]

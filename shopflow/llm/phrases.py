@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.storage import stored
-from shopflow.llm.text import LOWER, hash_strings, mix, split_words, text_slices
+from shopflow.llm.text import LONG_SLICE_BYTES, LOWER, hash_strings, mix, split_words, text_slices
 
 LEAST_COUNT = 30
 LONGEST = 4
@@ -64,7 +64,7 @@ def _hashes(words: np.ndarray, languages: np.ndarray, seed: int) -> np.ndarray:
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         done = 0
-        for texts in text_slices(batch.column("text")):
+        for texts in text_slices(batch.column("text"), LONG_SLICE_BYTES):
             yield _words(texts, batch.column("lang").slice(done, len(texts)))
             done += len(texts)
 

@@ -16,7 +16,11 @@ LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 ALPHANUMERIC = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in LOWER)
 """Lower-cases A-Z and turns ASCII characters other than letters and digits into blanks."""
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
+"""Steps need many times the memory of the text they take at once, and worker processes keep much of it."""
+
+LONG_SLICE_BYTES = 16 << 20
+"""For steps that gain from seeing more repeats of a word at once."""
 
 
 @dataclass

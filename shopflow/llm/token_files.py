@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.storage import stored
-from shopflow.llm.text import mix, text_slices
+from shopflow.llm.text import LONG_SLICE_BYTES, mix, text_slices
 from shopflow.llm.tokens import encode, read_tokenizer
 
 END_ID = 2
@@ -141,7 +141,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, file_tokens: i
 
         for batch in batches:
             done = 0
-            for texts in text_slices(batch.column("text")):
+            for texts in text_slices(batch.column("text"), LONG_SLICE_BYTES):
                 ids, starts = encode(texts, shared.value, END_ID)
                 held.append((batch.column("doc_id").slice(done, len(texts)), ids.astype(width), np.diff(starts)))
                 done, total = done + len(texts), total + len(ids)
