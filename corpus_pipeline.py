@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm import decontamination, lines, near_duplicates, packing, toxicity
 from shopflow.llm.storage import stored
+from shopflow.llm.text import SLICE_BYTES
 from shopflow.llm.tokens import default_tokenizer
 from shopflow.sources.tables import read_table
 
@@ -57,7 +58,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut documents into pieces and give each its place in a sequence of 2048 tokens."""
-    return packing.packed_documents(docs, default_tokenizer())
+    # Executors still hold memory from the stages before.
+    return packing.packed_documents(docs, default_tokenizer(), slice_bytes=SLICE_BYTES)
 
 
 STAGES = [

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.storage import stored
-from shopflow.llm.text import text_slices
+from shopflow.llm.text import LONG_SLICE_BYTES, text_slices
 from shopflow.llm.tokens import encode, read_tokenizer
 
 SEQUENCE_TOKENS = 2048
@@ -25,19 +25,20 @@ END_ID = 0
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS,
-                     with_ids: bool = True) -> DataFrame:
+                     with_ids: bool = True, slice_bytes: int = LONG_SLICE_BYTES) -> DataFrame:
     """Tokenize whole texts and cut those of more than ``size`` tokens into pieces.
 
     Each document ends with id 0; a null text is an empty one and has that id alone. Returns
     ``doc_id``, ``piece`` (from 0), ``start``, ``length``, ``ids_crc32`` and, if asked for,
-    ``ids``, both over little-endian unsigned 32-bit ids.
+    ``ids``, both over little-endian unsigned 32-bit ids. A task encodes about ``slice_bytes`` of
+    text at once: less needs less memory and more time.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in text_slices(batch.column("text")):
+            for texts in text_slices(batch.column("text"), slice_bytes):
                 ids, starts = encode(texts, shared.value, END_ID)
                 lengths = np.diff(starts)
                 pieces = -(-lengths // size)
@@ -134,9 +135,9 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS,
-                     with_ids: bool = False) -> DataFrame:
+                     with_ids: bool = False, slice_bytes: int = LONG_SLICE_BYTES) -> DataFrame:
     """Tokenize ``docs`` and pack them: one row per piece, with its place in a sequence."""
-    return pack(stored(tokenized_pieces(docs, tokenizer, size, with_ids), "pieces"), size)
+    return pack(stored(tokenized_pieces(docs, tokenizer, size, with_ids, slice_bytes), "pieces"), size)
 
 
 def packed_sequences(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
